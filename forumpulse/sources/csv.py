@@ -1,7 +1,8 @@
 """Headed CSV folders that round-trip text exactly.
 
-Fields are always quoted, quotes are escaped by doubling, and records may
-span lines, so commas, double quotes, CR, LF, tabs and outer spaces survive.
+Fields holding a quote, separator or line break are quoted, quotes are
+escaped by doubling, nothing is trimmed, and records may span lines, so
+commas, double quotes, CR, LF, tabs and outer spaces survive.
 Empty strings and nulls are written differently (``""`` versus nothing) and
 read back as they were; NaN is written as ``NaN``.
 """
@@ -11,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# On read, Spark maps an unquoted empty field to the reader's null marker and
+# a quoted "" to the empty string; matching fields become null. The writer
+# writes nulls as unquoted empty fields and never writes this marker, so only
+# those fields read back as null.
+_NULL_MARKER = "\u0000null\u0000"
+
 _OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "emptyValue": '""',
     "nullValue": None,
     "ignoreLeadingWhiteSpace": "false",
@@ -45,6 +51,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nanValue", "NaN")
+        .option("nullValue", _NULL_MARKER)
+        .option("emptyValue", "")
         .option("encoding", "UTF-8")
     )
     if schema is None:
