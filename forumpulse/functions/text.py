@@ -50,12 +50,15 @@ def clean_text(c: Column | str) -> Column:
     return out
 
 
-def tokenize(c: Column | str) -> Column:
+def tokenize(c: Column | str, lower_first: bool = True) -> Column:
     """Lower-case ASCII word tokens of a text, in order with repeats.
 
-    Null or empty text gives an empty array; no token is ever empty.
+    Null or empty text gives an empty array; no token is ever empty. Text
+    from ``clean_text`` is already lower case, and ``lower_first=False``
+    skips lower-casing it again.
     """
-    tokens = F.regexp_extract_all(F.lower(_col(c)), F.lit(TOKEN), 0)
+    text = F.lower(_col(c)) if lower_first else _col(c)
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN), 0)
     return F.coalesce(tokens, F.array().cast("array<string>"))
 
 

@@ -60,7 +60,7 @@ def prepare_corpus(raw: DataFrame, split: str, keep: tuple[str, ...] = ()) -> Da
         "label",
         clean_text("text").alias("clean_text"),
         *keep,
-    ).withColumn("words", tokenize("clean_text"))
+    ).withColumn("words", tokenize("clean_text", lower_first=False))
     return remove_stop_words(prepared, "words", "filtered").select(*PREPARED_COLUMNS, *keep)
 
 

@@ -60,7 +60,7 @@ def prepare_posts(messages: DataFrame) -> DataFrame:
         "community",
         "post_id",
         "clean_text",
-        tokenize("clean_text").alias("words"),
+        tokenize("clean_text", lower_first=False).alias("words"),
         "social_timestamp",
         "url",
     )

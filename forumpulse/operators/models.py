@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -151,9 +152,11 @@ def fit_two_stage(name: str, word_vectors: Word2VecModel, features: DataFrame) -
 def fit_model(name: str, train: DataFrame, **word_vector_overrides) -> PipelineModel:
     """Fit word vectors and candidate ``name`` on prepared training rows."""
     w2v = fit_word_vectors(train, **word_vector_overrides)
-    return Pipeline(stages=[w2v, candidate(name).make()]).fit(
-        train.select("words", F.col("label").cast("double").alias("label"))
-    )
+    features = training_features(w2v, train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_two_stage(name, w2v, features)
+    finally:
+        features.unpersist()
 
 
 def save_model(model: PipelineModel | Word2VecModel, path: str) -> str:

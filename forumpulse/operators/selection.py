@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,5 +50,16 @@ def current_winner(evaluations: DataFrame) -> DataFrame:
     )
 
 
+def mark_winners(board: DataFrame) -> DataFrame:
+    """Add ``is_winner``: per run, the highest accuracy above 0, ties to the lowest order.
+
+    A run whose accuracies are all 0 or null has no winner.
+    """
+    rank = Window.partitionBy("run_id").orderBy(F.desc_nulls_last("accuracy_pct"), F.asc("candidate_order"))
+    return board.withColumn(
+        "is_winner", (F.row_number().over(rank) == 1) & F.coalesce(F.col("accuracy_pct") > 0, F.lit(False))
+    )
+
+
 class NoServingModel(RuntimeError):
     """No recorded run has a candidate scoring above zero."""

@@ -74,7 +74,7 @@ def most_reposted_posts(spark: SparkSession, tables: str, k: int = 10) -> DataFr
 def top_terms_per_community(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent non-stop-word terms of each community's distinct posts."""
     firsts = first_seen(_crawl(spark, tables)).where(F.col("first_text").isNotNull())
-    words = firsts.select("community", tokenize(clean_text("first_text")).alias("words"))
+    words = firsts.select("community", tokenize(clean_text("first_text"), lower_first=False).alias("words"))
     filtered = remove_stop_words(words, "words", "filtered")
     terms = filtered.select("community", F.explode("filtered").alias("term"))
     counts = terms.groupBy("community", "term").agg(F.count(F.lit(1)).alias("occurrences"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.ml import PipelineModel
@@ -18,7 +19,7 @@ from forumpulse.plans.corpus import prepared_corpus, split_of
 from forumpulse.plans.monitoring import first_seen
 from forumpulse.sources.snapshots import latest_snapshot, write_snapshot
 from forumpulse.sources.storage import path_exists
-from forumpulse.sources.tables import new_workspace, read_table
+from forumpulse.sources.tables import new_workspace, read_table, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,9 @@ def serving_model(
     When the folder the leaderboard names cannot be reached (a history
     copied without its model folders, say), the named candidate is refitted
     on the prepared training corpus with the offline settings and saved
-    under ``model_root``. Raises ``NoServingModel`` when no run has a winner.
+    under ``model_root``, by default a folder in the shared folder keyed by
+    the tables, run and model, so later jobs load it instead of refitting.
+    Raises ``NoServingModel`` when no run has a winner.
     """
     rows = current_winner(_evaluations(spark, tables, leaderboard)).collect()
     if not rows:
@@ -55,10 +58,14 @@ def serving_model(
     winner = rows[0]
     if winner.model_path and path_exists(spark, winner.model_path):
         return load_model(winner.model_path), winner
+    key = hashlib.sha1(f"{tables}|{winner.run_id}|{winner.model}".encode()).hexdigest()[:16]
+    root = model_root or f"{shared_dir(spark)}/forumpulse/serving_models/{key}"
+    path = f"{root}/run={winner.run_id}/{winner.model}"
+    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        return load_model(path), winner
     log.warning("model folder %s is missing; refitting %s from the labelled corpus", winner.model_path, winner.model)
-    root = model_root or f"{new_workspace(spark, 'serving')}/models"
     train = split_of(prepared_corpus(spark, tables, f"{root}/prepared"), "train")
-    path = save_model(fit_model(winner.model, train), f"{root}/run={winner.run_id}/{winner.model}")
+    save_model(fit_model(winner.model, train), path)
     return load_model(path), winner
 
 
@@ -103,7 +110,7 @@ def score_landed_submissions(spark: SparkSession, tables: str, output: str | Non
     model, _ = serving_model(spark, tables)
     current = merge_latest(read_table(spark, tables, "submissions")).where(F.col("selftext").isNotNull())
     prepared = current.select("id", "subreddit", clean_text("selftext").alias("clean_text")).withColumn(
-        "words", tokenize("clean_text")
+        "words", tokenize("clean_text", lower_first=False)
     )
     scored = score(model, prepared).select("id", "subreddit", "clean_text", "label_pred")
     path = output or f"{new_workspace(spark, 'score_landed_submissions')}/predictions"
@@ -114,5 +121,5 @@ def score_landed_submissions(spark: SparkSession, tables: str, output: str | Non
 def embed_crawl_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Document vectors of every distinct crawled post's first text, by a token join."""
     firsts = first_seen(read_table(spark, tables, "crawl_messages"))
-    docs = firsts.select("community", "post_id", tokenize(clean_text("first_text")).alias("words"))
+    docs = firsts.select("community", "post_id", tokenize(clean_text("first_text"), lower_first=False).alias("words"))
     return embed(docs, read_table(spark, tables, "word_vectors"), keys=["community", "post_id"])

@@ -22,7 +22,7 @@ def clean_post_text(spark: SparkSession, tables: str) -> DataFrame:
 def tokenize_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Every submission's cleaned body split into lower-case ASCII word tokens."""
     subs = read_table(spark, tables, "submissions")
-    return subs.select("id", "retrieved_at", tokenize(clean_text("selftext")).alias("words"))
+    return subs.select("id", "retrieved_at", tokenize(clean_text("selftext"), lower_first=False).alias("words"))
 
 
 def remove_stop_words_job(spark: SparkSession, tables: str) -> DataFrame:

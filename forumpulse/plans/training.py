@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import Word2VecModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.operators.models import (
@@ -27,7 +27,7 @@ from forumpulse.operators.models import (
     training_features,
     vectors_table,
 )
-from forumpulse.operators.selection import NoServingModel, accuracy
+from forumpulse.operators.selection import NoServingModel, accuracy, mark_winners
 from forumpulse.plans.corpus import prepared_corpus, split_of
 from forumpulse.sources.storage import path_exists
 from forumpulse.sources.tables import new_workspace, read_table
@@ -60,6 +60,16 @@ def start_run(spark: SparkSession, tables: str, folder: str | None = None, **wor
     return PreparedRun(folder, train, test, w2v, path)
 
 
+def _fit_cached(name: str, run: PreparedRun):
+    # Iterative learners pass over their input many times; cache the
+    # training vectors so each pass does not recompute them.
+    features = training_features(run.word_vectors, run.train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_two_stage(name, run.word_vectors, features)
+    finally:
+        features.unpersist()
+
+
 def train_word_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Learn word vectors on the prepared training tokens, save them, and list them.
 
@@ -82,7 +92,7 @@ def train_candidate(spark: SparkSession, tables: str, name: str, model_path: str
     Returns the predictions (id, label, label_pred) and the model's path.
     """
     run = start_run(spark, tables)
-    model = fit_two_stage(name, run.word_vectors, training_features(run.word_vectors, run.train))
+    model = _fit_cached(name, run)
     path = save_model(model, model_path or f"{run.folder}/models/{name}")
     preds = score(model, run.test.select("id", "label", "words")).select("id", "label", "label_pred")
     return preds, path
@@ -162,10 +172,7 @@ def train_and_select_model(
     for s in scored[1:]:
         union = union.unionByName(s)
     acc = accuracy(union, by=["model", "candidate_order", "model_path"]).withColumn("run_id", F.lit(run_id).cast("long"))
-    rank = Window.partitionBy("run_id").orderBy(F.desc("accuracy_pct"), F.asc("candidate_order"))
-    rows = acc.withColumn(
-        "is_winner", (F.row_number().over(rank) == 1) & F.coalesce(F.col("accuracy_pct") > 0, F.lit(False))
-    ).select(*LEADERBOARD_COLUMNS)
+    rows = mark_winners(acc).select(*LEADERBOARD_COLUMNS)
     rows.write.mode("append").parquet(leaderboard)
     features.unpersist()
     test.unpersist()
@@ -189,7 +196,7 @@ def model_round_trip(spark: SparkSession, tables: str, model_path: str, name: st
     (reloaded model), one row per prepared test row.
     """
     run = start_run(spark, tables)
-    model = fit_two_stage(name, run.word_vectors, training_features(run.word_vectors, run.train))
+    model = _fit_cached(name, run)
     save_model(model, model_path)
     reloaded = load_model(model_path)
     before = score(model, run.test.select("id", "words")).withColumnRenamed("label_pred", "label_pred_before")

@@ -12,9 +12,41 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Columns that identify a row of each landed table well enough to hash rows
+# evenly over tasks (never a single hot key such as a community or post id).
+SPREAD_KEYS = {
+    "crawl_messages": ("partition", "offset"),
+    "detected_messages": ("partition", "offset"),
+    "submissions": ("id", "retrieved_at"),
+    "train_posts": ("id",),
+    "test_posts": ("id",),
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; Parquet carries the schema."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read table ``name`` from ``folder``; Parquet carries the schema.
+
+    Text-heavy tables are spread over the cluster's cores when the scan
+    yields fewer splits than there are cores (see ``spread``).
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    keys = SPREAD_KEYS.get(name)
+    return spread(df, *keys) if keys else df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-repartition ``df`` over all cores when its scan has fewer splits.
+
+    A table landed as a few large files with one row group each is read by
+    a few tasks, which leaves per-row regular expressions and JSON parsing
+    on a few cores. Large inputs already have many splits and pass through
+    unchanged. Hashing on ``keys`` (rather than round-robin) keeps the
+    placement of rows the same when a lost task is recomputed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def shared_dir(spark: SparkSession) -> str:

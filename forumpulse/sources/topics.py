@@ -85,11 +85,17 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 
 
 def stream_topic(spark: SparkSession, topic: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream from its earliest message, tolerating lost offsets."""
+    """The topic as a stream from its earliest message, tolerating lost offsets.
+
+    A Kafka topic is read with at least as many tasks per micro-batch as the
+    cluster has cores (``minPartitions``), so a topic with few partitions
+    still spreads its per-message work.
+    """
     if topic.kind == "kafka":
+        opts = {"minPartitions": str(spark.sparkContext.defaultParallelism), **topic.options}
         return (
             spark.readStream.format("kafka")
-            .options(**topic.options)
+            .options(**opts)
             .option("subscribe", topic.path)
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "false")

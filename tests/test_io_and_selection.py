@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import Row
 
-from forumpulse.operators.selection import accuracy, current_winner, run_winners
+from forumpulse.operators.selection import accuracy, current_winner, mark_winners, run_winners
 from forumpulse.operators.submissions import merge_latest
 from forumpulse.sources.csv import read_csv, write_csv
 from forumpulse.sources.snapshots import read_snapshot, write_snapshot
@@ -81,3 +81,12 @@ def test_accuracy_of_an_empty_set_is_null(spark):
     assert r["total_rows"] == 0 and r["matching_rows"] == 0 and r["accuracy_pct"] is None
     some = spark.createDataFrame([(1, 1.0), (0, 1.0), (0, 0.0), (1, 0.0)], "label int, label_pred double")
     assert accuracy(some).first()["accuracy_pct"] == 50.0
+
+
+def test_leaderboard_marks_one_winner_or_none(spark):
+    board = spark.createDataFrame(
+        [(1, 1, 60.0), (1, 2, 70.0), (1, 3, 70.0), (2, 1, 0.0), (2, 2, None), (3, 4, 10.0)],
+        "run_id long, candidate_order int, accuracy_pct double",
+    )
+    winners = sorted((r["run_id"], r["candidate_order"]) for r in mark_winners(board).where("is_winner").collect())
+    assert winners == [(1, 2), (3, 4)]
