@@ -5,30 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.functions.messages import decode_detection, decode_post, is_json_object
+from forumpulse.functions.messages import (
+    DETECTION_KEYS,
+    POST_KEYS,
+    as_text,
+    decode_post,
+    is_json_object,
+    parse_number,
+)
 from forumpulse.functions.text import clean_text, tokenize
 
 POST_FIELDS = ("community", "post_id", "text", "social_timestamp", "url")
 DETECTION_FIELDS = ("label_pred", "community", "post_id", "text", "social_timestamp")
 
 
+def _parse_fields(messages: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    # json_tuple parses each value once and yields every key as a string
+    # (numbers keep their JSON text); a null, invalid or non-object value
+    # gives nulls. Being a generator, it also stops Catalyst from copying
+    # the parse into filters on the decoded fields.
+    raw = [f"_{k}" for k in keys]
+    return messages.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.json_tuple(as_text("value"), *keys).alias(*raw),
+    )
+
+
 def decode_posts(messages: DataFrame) -> DataFrame:
     """One row per crawl message: partition, offset, timestamp and the five post fields.
 
     Malformed values give nulls in every field rather than failing, so a
     bad message never stops a job or a stream.
     """
-    return messages.select(
-        "partition", "offset", "timestamp", decode_post("value").alias("post")
-    ).select("partition", "offset", "timestamp", *[F.col(f"post.{f}").alias(f) for f in POST_FIELDS])
+    raw = _parse_fields(messages, POST_KEYS)
+    return raw.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.col("_subreddit").alias("community"),
+        F.col("_post_id").alias("post_id"),
+        F.col("_text").alias("text"),
+        parse_number("_social_timestamp").alias("social_timestamp"),
+        F.col("_url").alias("url"),
+    )
 
 
 def decode_detections(messages: DataFrame) -> DataFrame:
     """One row per prediction message: partition, offset, timestamp and its fields."""
-    return messages.select(
-        "partition", "offset", "timestamp", decode_detection("value").alias("det")
-    ).select(
-        "partition", "offset", "timestamp", *[F.col(f"det.{f}").alias(f) for f in DETECTION_FIELDS]
+    raw = _parse_fields(messages, DETECTION_KEYS)
+    return raw.select(
+        "partition",
+        "offset",
+        "timestamp",
+        parse_number("_label_pred").alias("label_pred"),
+        F.col("_subreddit").alias("community"),
+        F.col("_post_id").alias("post_id"),
+        F.col("_text").alias("text"),
+        parse_number("_social_timestamp").alias("social_timestamp"),
     )
 
 

@@ -18,8 +18,8 @@ def prepared_corpus(spark: SparkSession, tables: str, folder: str | None = None)
     one split prune the other and never recompute the text rules.
     """
     path = folder or f"{new_workspace(spark, 'prepared_corpus')}/prepared"
-    train = prepare_corpus(read_table(spark, tables, "train_posts"), "train")
-    test = prepare_corpus(read_table(spark, tables, "test_posts"), "test")
+    train = prepare_corpus(read_table(spark, tables, "train_posts", spread_rows=True), "train")
+    test = prepare_corpus(read_table(spark, tables, "test_posts", spread_rows=True), "test")
     train.unionByName(test).write.mode("overwrite").partitionBy("split").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("split", *[c for c in stored.columns if c != "split"])

@@ -14,19 +14,19 @@ from forumpulse.sources.topics import Topic, as_messages, read_topic, write_mess
 
 def decode_crawl_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every crawl message decoded into the five post fields (nulls when malformed)."""
-    decoded = decode_posts(read_table(spark, tables, "crawl_messages"))
+    decoded = decode_posts(read_table(spark, tables, "crawl_messages", spread_rows=True))
     return decoded.drop("timestamp")
 
 
 def prepare_crawl_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Complete crawl messages with cleaned text and tokens."""
-    return prepare_posts(read_table(spark, tables, "crawl_messages"))
+    return prepare_posts(read_table(spark, tables, "crawl_messages", spread_rows=True))
 
 
 def reject_bad_messages(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
     """Crawl messages the online job drops, with the reason, written to a quarantine table."""
     path = quarantine or f"{new_workspace(spark, 'reject_bad_messages')}/quarantine"
-    rejected_posts(read_table(spark, tables, "crawl_messages")).write.mode("append").parquet(path)
+    rejected_posts(read_table(spark, tables, "crawl_messages", spread_rows=True)).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -15,15 +15,17 @@ from forumpulse.sources.tables import read_table
 
 
 def _crawl(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "crawl_messages")
+    return read_table(spark, tables, "crawl_messages", spread_rows=True)
 
 
 def _detected(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "detected_messages")
+    return read_table(spark, tables, "detected_messages", spread_rows=True)
 
 
 def _both_topics(spark: SparkSession, tables: str) -> DataFrame:
-    return _crawl(spark, tables).unionByName(_detected(spark, tables))
+    # Only broker metadata is read, so the scans are not spread.
+    crawl = read_table(spark, tables, "crawl_messages")
+    return crawl.unionByName(read_table(spark, tables, "detected_messages"))
 
 
 def first_seen(messages: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def backfill_detections(spark: SparkSession, tables: str, output: str | None = N
     """Rescore the whole crawl topic with the serving model and store the predictions."""
     model, _ = serving_model(spark, tables)
     path = output or f"{new_workspace(spark, 'backfill_detections')}/detections"
-    detections(model, read_table(spark, tables, "crawl_messages")).write.mode("overwrite").parquet(path)
+    detections(model, read_table(spark, tables, "crawl_messages", spread_rows=True)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -120,6 +120,6 @@ def score_landed_submissions(spark: SparkSession, tables: str, output: str | Non
 
 def embed_crawl_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Document vectors of every distinct crawled post's first text, by a token join."""
-    firsts = first_seen(read_table(spark, tables, "crawl_messages"))
+    firsts = first_seen(read_table(spark, tables, "crawl_messages", spread_rows=True))
     docs = firsts.select("community", "post_id", tokenize(clean_text("first_text"), lower_first=False).alias("words"))
     return embed(docs, read_table(spark, tables, "word_vectors"), keys=["community", "post_id"])

@@ -15,13 +15,13 @@ from forumpulse.sources.tables import new_workspace, read_table
 
 def clean_post_text(spark: SparkSession, tables: str) -> DataFrame:
     """Every submission's body cleaned by the fixed rule chain (null stays null)."""
-    subs = read_table(spark, tables, "submissions")
+    subs = read_table(spark, tables, "submissions", spread_rows=True)
     return subs.select("id", "retrieved_at", clean_text("selftext").alias("clean_text"))
 
 
 def tokenize_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Every submission's cleaned body split into lower-case ASCII word tokens."""
-    subs = read_table(spark, tables, "submissions")
+    subs = read_table(spark, tables, "submissions", spread_rows=True)
     return subs.select("id", "retrieved_at", tokenize(clean_text("selftext"), lower_first=False).alias("words"))
 
 
@@ -33,7 +33,7 @@ def remove_stop_words_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_post_words(spark: SparkSession, tables: str) -> DataFrame:
     """Every submission's number of white-space separated words in the raw body."""
-    subs = read_table(spark, tables, "submissions")
+    subs = read_table(spark, tables, "submissions", spread_rows=True)
     return subs.select("id", "retrieved_at", count_words("selftext").alias("n_words"))
 
 

@@ -23,15 +23,16 @@ SPREAD_KEYS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read table ``name`` from ``folder``; Parquet carries the schema.
 
-    Text-heavy tables are spread over the cluster's cores when the scan
-    yields fewer splits than there are cores (see ``spread``).
+    With ``spread_rows`` a text-heavy table is spread over the cluster's
+    cores when the scan yields fewer splits than there are cores (see
+    ``spread``); jobs that parse or clean every row ask for it.
     """
     df = spark.read.parquet(table_path(folder, name))
     keys = SPREAD_KEYS.get(name)
-    return spread(df, *keys) if keys else df
+    return spread(df, *keys) if spread_rows and keys else df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
