@@ -10,7 +10,8 @@ training rows are computed once and cached for the five fits.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -143,6 +144,28 @@ def training_features(word_vectors: Word2VecModel, train: DataFrame) -> DataFram
     )
 
 
+# Rows of training vectors per partition: about 100 MB of 100-double vectors.
+TRAINING_ROWS_PER_PARTITION = 100_000
+
+
+@contextmanager
+def cached_training_set(features: DataFrame) -> Iterator[DataFrame]:
+    """Cache training vectors for iterative learners, sized to their row count.
+
+    Each learner pass is a distributed job over these rows; caching avoids
+    recomputing the vectors per pass, and coalescing a small set to few
+    partitions avoids paying many tasks per pass. Large sets keep one
+    partition per ``TRAINING_ROWS_PER_PARTITION`` rows.
+    """
+    cached = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = cached.count()
+        wanted = max(1, -(-rows // TRAINING_ROWS_PER_PARTITION))
+        yield cached.coalesce(wanted) if cached.rdd.getNumPartitions() > wanted else cached
+    finally:
+        cached.unpersist()
+
+
 def fit_two_stage(name: str, word_vectors: Word2VecModel, features: DataFrame) -> PipelineModel:
     """Fit candidate ``name`` on precomputed features; return [vectors, classifier]."""
     classifier = candidate(name).make().fit(features)
@@ -152,11 +175,8 @@ def fit_two_stage(name: str, word_vectors: Word2VecModel, features: DataFrame) -
 def fit_model(name: str, train: DataFrame, **word_vector_overrides) -> PipelineModel:
     """Fit word vectors and candidate ``name`` on prepared training rows."""
     w2v = fit_word_vectors(train, **word_vector_overrides)
-    features = training_features(w2v, train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached_training_set(training_features(w2v, train)) as features:
         return fit_two_stage(name, w2v, features)
-    finally:
-        features.unpersist()
 
 
 def save_model(model: PipelineModel | Word2VecModel, path: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.operators.models import (
     CANDIDATES,
+    cached_training_set,
     fit_two_stage,
     fit_word_vectors,
     load_model,
@@ -63,11 +64,8 @@ def start_run(spark: SparkSession, tables: str, folder: str | None = None, **wor
 def _fit_cached(name: str, run: PreparedRun):
     # Iterative learners pass over their input many times; cache the
     # training vectors so each pass does not recompute them.
-    features = training_features(run.word_vectors, run.train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with cached_training_set(training_features(run.word_vectors, run.train)) as features:
         return fit_two_stage(name, run.word_vectors, features)
-    finally:
-        features.unpersist()
 
 
 def train_word_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -147,15 +145,16 @@ def train_and_select_model(
     run = start_run(spark, tables, folder)
     leaderboard = leaderboard or f"{run.folder}/leaderboard"
     run_id = run_id if run_id is not None else _next_run_id(spark, tables, leaderboard)
-    features = training_features(run.word_vectors, run.train).persist(StorageLevel.MEMORY_AND_DISK)
     test = run.test.select("label", "words").persist(StorageLevel.MEMORY_AND_DISK)
     scored = []
-    for cand in CANDIDATES:
-        try:
-            model = fit_two_stage(cand.name, run.word_vectors, features)
-        except Exception:
-            log.exception("candidate %s failed to fit; it gets no leaderboard row", cand.name)
-            continue
+    fitted = []
+    with cached_training_set(training_features(run.word_vectors, run.train)) as features:
+        for cand in CANDIDATES:
+            try:
+                fitted.append((cand, fit_two_stage(cand.name, run.word_vectors, features)))
+            except Exception:
+                log.exception("candidate %s failed to fit; it gets no leaderboard row", cand.name)
+    for cand, model in fitted:
         path = save_model(model, f"{run.folder}/models/run={run_id}/{cand.name}")
         scored.append(
             score(model, test).select(
@@ -174,7 +173,6 @@ def train_and_select_model(
     acc = accuracy(union, by=["model", "candidate_order", "model_path"]).withColumn("run_id", F.lit(run_id).cast("long"))
     rows = mark_winners(acc).select(*LEADERBOARD_COLUMNS)
     rows.write.mode("append").parquet(leaderboard)
-    features.unpersist()
     test.unpersist()
     result = spark.read.parquet(leaderboard).where(F.col("run_id") == run_id)
     if result.where(F.col("is_winner")).isEmpty():
