@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the text and label jobs, used by the tests.
 
 DuckDB's regular expressions are RE2, so the patterns are spelled for RE2:
-'.' becomes an explicit class without line breaks, and VT is added to \s.
+'.' becomes an explicit class without line breaks, and VT joins the white-space class.
 DuckDB's lower() maps 'İ' to a plain 'i' and never produces a final sigma,
 so the text is first mapped the way the full Unicode lower-casing does.
 """

@@ -81,3 +81,23 @@ def test_job_equals_reference_sql(spark, small_tables, duck, job, sql):
     want = Counter(tuple(_norm(dict(zip(names, r))[c]) for c in cols) for r in res.fetchall())
     assert sum(got.values()) > 0
     assert got == want
+
+
+def test_latest_submissions_keep_the_latest_fetch_and_count_all(spark, small_tables, duck):
+    got = {r["id"]: (r["retrieved_at"].replace(tzinfo=None), r["fetches"])
+           for r in serving.latest_submissions(spark, small_tables).collect()}
+    want = {r[0]: (_norm(r[1]), r[2]) for r in duck.execute(
+        "SELECT id, max(retrieved_at), CAST(count(*) AS BIGINT) FROM submissions GROUP BY id").fetchall()}
+    assert got == want
+
+
+def test_approximate_distinct_posts_stay_within_five_percent(spark, small_tables, duck):
+    got = {r["community"]: (r["total_posts"], r["approx_unique_posts"])
+           for r in monitoring.approx_unique_posts(spark, small_tables).collect()}
+    sql = monitoring_sql.DECODE_CRAWL_MESSAGES
+    want = {r[0]: (r[1], r[2]) for r in duck.execute(
+        f"SELECT community, count(*), count(DISTINCT post_id) FROM ({sql}) WHERE community IS NOT NULL GROUP BY 1").fetchall()}
+    assert got.keys() == want.keys()
+    for c, (total, exact) in want.items():
+        assert got[c][0] == total
+        assert abs(got[c][1] - exact) <= 0.05 * exact
