@@ -191,3 +191,69 @@ SELECT partition, "offset", value_text,
        CASE WHEN null_value THEN 'null_value' WHEN not_json THEN 'not_json' ELSE 'incomplete' END AS reason
 FROM checked WHERE null_value OR not_json OR incomplete
 """
+
+# Complete crawl messages, cleaned and tokenised (rules as in text_sql).
+PREPARE_CRAWL_MESSAGES = f"""
+WITH {DECODED_POSTS}
+SELECT partition, "offset", community, post_id, {{clean}} AS clean_text,
+       {{tokens}} AS words, social_timestamp, url
+FROM decoded
+WHERE community IS NOT NULL AND post_id IS NOT NULL AND text IS NOT NULL
+  AND social_timestamp IS NOT NULL AND url IS NOT NULL
+"""
+
+# Document vectors of the first text of every crawled post: the sum of known
+# token vectors over the number of all tokens, zeros without a known token.
+EMBED_CRAWL_POSTS = f"""
+WITH {DECODED_POSTS},
+firsts AS (
+  SELECT community, post_id, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY community, post_id ORDER BY "timestamp", partition, "offset") AS rn
+    FROM decoded WHERE community IS NOT NULL) WHERE rn = 1
+),
+docs AS (SELECT community, post_id, {{tokens_of_clean_text}} AS words FROM firsts),
+tokens AS (SELECT community, post_id, unnest(words) AS word FROM docs),
+dims AS (
+  SELECT t.community, t.post_id, d.i, sum(v.vector[d.i]) AS s
+  FROM tokens t JOIN word_vectors v ON t.word = v.word, range(1, 101) d(i)
+  GROUP BY t.community, t.post_id, d.i
+),
+sums AS (SELECT community, post_id, list(s ORDER BY i) AS total FROM dims GROUP BY community, post_id)
+SELECT d.community, d.post_id,
+       CASE WHEN s.total IS NULL OR len(d.words) = 0 THEN list_transform(range(100), lambda x: 0.0::DOUBLE)
+            ELSE list_transform(s.total, lambda x: x / len(d.words)) END AS embedding
+FROM docs d LEFT JOIN sums s ON d.community IS NOT DISTINCT FROM s.community AND d.post_id IS NOT DISTINCT FROM s.post_id
+"""
+
+# The ten most frequent non-stop-word terms per community, over the cleaned
+# first text of each distinct post (``{stop_words}`` is the list literal).
+TOP_TERMS_PER_COMMUNITY = f"""
+WITH {DECODED_POSTS},
+firsts AS (
+  SELECT community, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY community, post_id ORDER BY "timestamp", partition, "offset") AS rn
+    FROM decoded WHERE community IS NOT NULL) WHERE rn = 1 AND text IS NOT NULL
+),
+terms AS (
+  SELECT community, unnest(list_filter({{tokens_of_clean_text}}, lambda w: NOT list_contains({{stop_words}}, lower(w)))) AS term
+  FROM firsts
+),
+counted AS (SELECT community, term, CAST(count(*) AS BIGINT) AS occurrences FROM terms GROUP BY community, term),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY community ORDER BY occurrences DESC) AS INTEGER) AS rank FROM counted)
+SELECT community, rank, term, occurrences FROM ranked WHERE rank <= 10
+"""
+
+
+def _fill_text_rules(sql: str) -> str:
+    from forumpulse.plans import text_sql
+
+    return sql.replace("{clean}", text_sql.CLEAN.format("text")).replace(
+        "{tokens}", text_sql.TOKENS.format(text_sql.CLEAN.format("text"))
+    ).replace("{tokens_of_clean_text}", text_sql.TOKENS.format(text_sql.CLEAN.format("text"))).replace(
+        "{stop_words}", text_sql.sql_list(text_sql.default_stop_words())
+    )
+
+
+PREPARE_CRAWL_MESSAGES = _fill_text_rules(PREPARE_CRAWL_MESSAGES)
+EMBED_CRAWL_POSTS = _fill_text_rules(EMBED_CRAWL_POSTS)
+TOP_TERMS_PER_COMMUNITY = _fill_text_rules(TOP_TERMS_PER_COMMUNITY)

@@ -6,6 +6,24 @@ DuckDB's lower() maps 'İ' to a plain 'i' and never produces a final sigma,
 so the text is first mapped the way the full Unicode lower-casing does.
 """
 
+import glob
+import os
+import zipfile
+
+
+def default_stop_words() -> list[str]:
+    """Spark's default English stop words, read from the installed MLlib jar."""
+    import pyspark
+
+    jar = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))[0]
+    with zipfile.ZipFile(jar) as z:
+        return z.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8").split()
+
+
+def sql_list(words: list[str]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
 # Lower-case with the full Unicode mapping for the two letters DuckDB differs on.
 LOWER = (
     r"lower(regexp_replace(replace({0}, 'İ', 'i' || chr(775)), "
@@ -101,3 +119,28 @@ TOKEN_STRING_ROUND_TRIP = f"""
 WITH {PREPARED}
 SELECT id, array_to_string(words, ' ') AS words_str, words AS restored FROM prepared
 """
+
+EMBED_DOCUMENTS = f"""
+WITH {PREPARED},
+test AS (SELECT row_number() OVER () AS r, id, words FROM prepared WHERE split = 'test'),
+tokens AS (SELECT r, unnest(words) AS word FROM test),
+dims AS (
+  SELECT t.r, d.i, sum(v.vector[d.i]) AS s
+  FROM tokens t JOIN word_vectors v ON t.word = v.word, range(1, 101) d(i)
+  GROUP BY t.r, d.i
+),
+sums AS (SELECT r, list(s ORDER BY i) AS total FROM dims GROUP BY r)
+SELECT id,
+       CASE WHEN total IS NULL OR len(words) = 0 THEN list_transform(range(100), lambda x: 0.0::DOUBLE)
+            ELSE list_transform(total, lambda x: x / len(words)) END AS embedding
+FROM test LEFT JOIN sums USING (r)
+"""
+
+# Stop-word removal with the engine's default English list.
+REMOVE_STOP_WORDS = (
+    "SELECT id, retrieved_at, list_filter("
+    + TOKENS.format(CLEAN.format("selftext"))
+    + ", lambda w: NOT list_contains("
+    + sql_list(default_stop_words())
+    + ", lower(w))) AS filtered FROM submissions"
+)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -47,6 +48,12 @@ CASES = [
     (jobs.compact_post_state, monitoring_sql.COMPACT_POST_STATE),
     (jobs.stream_topic_freshness, monitoring_sql.TOPIC_FRESHNESS),
     (jobs.mirror_crawl_topic, serving_sql.MIRROR_CRAWL_TOPIC),
+    (messages.prepare_crawl_messages, monitoring_sql.PREPARE_CRAWL_MESSAGES),
+    (jobs.prepare_crawl_stream, monitoring_sql.PREPARE_CRAWL_MESSAGES),
+    (monitoring.top_terms_per_community, monitoring_sql.TOP_TERMS_PER_COMMUNITY),
+    (serving.embed_crawl_posts, monitoring_sql.EMBED_CRAWL_POSTS),
+    (corpus.embed_documents, text_sql.EMBED_DOCUMENTS),
+    (text.remove_stop_words_job, text_sql.REMOVE_STOP_WORDS),
 ]
 
 
@@ -62,27 +69,56 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(small_tables):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_tables}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
-def test_job_equals_reference_sql(spark, small_tables, duck, job, sql):
-    df = job(spark, small_tables)
+@pytest.fixture(scope="module")
+def duck(small_tables):
+    return _duck(small_tables)
+
+
+@pytest.fixture(scope="module")
+def odd_tables(data_root):
+    # A small copy of the tables with nulls, repeated rows and repeated keys.
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_tables):
+    return _duck(odd_tables)
+
+
+def _compare(df, con, sql):
     cols = df.columns
     got = Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
-    res = duck.execute(sql)
+    res = con.execute(sql)
     names = [d[0] for d in res.description]
     want = Counter(tuple(_norm(dict(zip(names, r))[c]) for c in cols) for r in res.fetchall())
     assert sum(got.values()) > 0
     assert got == want
 
 
+IDS = [f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
+def test_job_equals_reference_sql(spark, small_tables, duck, job, sql):
+    _compare(job(spark, small_tables), duck, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=IDS)
+def test_job_equals_reference_sql_on_odd_tables(spark, odd_tables, odd_duck, job, sql):
+    _compare(job(spark, odd_tables), odd_duck, sql)
+
+
 def test_latest_submissions_keep_the_latest_fetch_and_count_all(spark, small_tables, duck):
     got = {r["id"]: (r["retrieved_at"].replace(tzinfo=None), r["fetches"])
            for r in serving.latest_submissions(spark, small_tables).collect()}
@@ -101,3 +137,30 @@ def test_approximate_distinct_posts_stay_within_five_percent(spark, small_tables
     for c, (total, exact) in want.items():
         assert got[c][0] == total
         assert abs(got[c][1] - exact) <= 0.05 * exact
+
+
+def test_replayed_messages_parse_back_to_the_rows(spark, small_tables, duck):
+    import json
+
+    out = messages.replay_test_set_messages(spark, small_tables).collect()
+    rows = duck.execute("SELECT * FROM test_posts").fetchall()
+    names = [d[0] for d in duck.execute("SELECT * FROM test_posts LIMIT 0").description]
+    want = Counter()
+    for r in rows:
+        want[tuple("" if v is None else ("NaN" if isinstance(v, float) and math.isnan(v) else v) for v in r)] += 1
+    got = Counter()
+    for r in out:
+        obj = json.loads(r["value"])
+        assert list(obj) == names and all(isinstance(v, str) for v in obj.values())
+        assert int(obj["id"]) == r["id"]
+        back = []
+        for name, v in zip(names, (obj[n] for n in names)):
+            kind = type(next((row[names.index(name)] for row in rows if row[names.index(name)] is not None), ""))
+            if v == "" or kind is str:
+                back.append(v)
+            elif kind is float:
+                back.append("NaN" if v == "NaN" else float(v))
+            else:
+                back.append(int(v))
+        got[tuple(back)] += 1
+    assert got == want
