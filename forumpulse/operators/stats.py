@@ -179,3 +179,41 @@ def undetected_posts(prepared_posts: DataFrame, detection_messages: DataFrame) -
         F.count("seen").alias("detected_posts"),
     )
     return agg.withColumn("undetected_posts", F.col("crawled_posts") - F.col("detected_posts"))
+
+
+def crawl_post_timing(messages: DataFrame) -> DataFrame:
+    """Per crawled post: copies, first broker time and the first arrival's creation time."""
+    posts = decode_posts(messages).where(F.col("community").isNotNull())
+    return first_arrivals(posts, carry=["social_timestamp"])
+
+
+def flag_rate_by_day(post_state: DataFrame) -> DataFrame:
+    """Per community and UTC day of first arrival: distinct posts, flagged ones, share flagged.
+
+    ``post_state`` is the per-post detection state; its first broker time
+    decides the day.
+    """
+    # Days since the epoch in UTC, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("first_timestamp") / 86_400_000_000).cast("int"))
+    agg = post_state.groupBy("community", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("unique_posts"),
+        F.count_if(F.col("first_label_pred") == 1.0).alias("unique_flagged"),
+    )
+    return agg.withColumn("flagged_pct", F.col("unique_flagged") * 100.0 / F.col("unique_posts"))
+
+
+def crawl_delay_stats(post_timing: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
+    """Per community: how long after creation the crawler first delivered its posts.
+
+    The delay of a post is its first broker time minus the creation time
+    carried by that first message; posts without a creation time are counted
+    but have no delay.
+    """
+    delay = F.unix_micros(F.col("first_timestamp")) / 1e6 - F.col("first_social_timestamp")
+    return post_timing.withColumn("_delay", delay).groupBy("community").agg(
+        F.count(F.lit(1)).alias("unique_posts"),
+        F.count("_delay").alias("timed_posts"),
+        F.avg("_delay").alias("avg_delay_s"),
+        F.max("_delay").alias("max_delay_s"),
+        F.count_if(F.col("_delay") > late_after_seconds).alias("late_posts"),
+    )

@@ -122,3 +122,13 @@ def undetected_posts(spark: SparkSession, tables: str) -> DataFrame:
 def community_watch_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Crawled communities against the watch list, ignoring case."""
     return stats.watch_coverage(_crawl(spark, tables), read_table(spark, tables, "watched_communities"))
+
+
+def flag_rate_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per community and UTC day of first arrival: distinct detected posts and the share flagged."""
+    return stats.flag_rate_by_day(stats.detection_post_state(_detected(spark, tables)))
+
+
+def crawl_delay_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per community: delay between a post's creation and its first crawl message."""
+    return stats.crawl_delay_stats(stats.crawl_post_timing(_crawl(spark, tables)))

@@ -243,6 +243,27 @@ ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY community ORDER BY occurrenc
 SELECT community, rank, term, occurrences FROM ranked WHERE rank <= 10
 """
 
+FLAG_RATE_BY_DAY = f"""
+WITH {DECODED_DETECTIONS}, {POST_STATE}
+SELECT community, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS unique_posts,
+       CAST(count_if(label_pred = 1.0) AS BIGINT) AS unique_flagged,
+       100.0 * count_if(label_pred = 1.0) / count(*) AS flagged_pct
+FROM ranked WHERE rn = 1 GROUP BY 1, 2
+"""
+
+CRAWL_DELAY_STATS = f"""
+WITH {DECODED_POSTS},
+firsts AS (
+  SELECT community, epoch_us("timestamp") / 1e6 - social_timestamp AS delay FROM (
+    SELECT *, row_number() OVER (PARTITION BY community, post_id ORDER BY "timestamp", partition, "offset") AS rn
+    FROM decoded WHERE community IS NOT NULL) WHERE rn = 1
+)
+SELECT community, CAST(count(*) AS BIGINT) AS unique_posts, CAST(count(delay) AS BIGINT) AS timed_posts,
+       avg(delay) AS avg_delay_s, max(delay) AS max_delay_s, CAST(count_if(delay > 86400) AS BIGINT) AS late_posts
+FROM firsts GROUP BY community
+"""
+
 
 def _fill_text_rules(sql: str) -> str:
     from forumpulse.plans import text_sql

@@ -54,6 +54,8 @@ CASES = [
     (serving.embed_crawl_posts, monitoring_sql.EMBED_CRAWL_POSTS),
     (corpus.embed_documents, text_sql.EMBED_DOCUMENTS),
     (text.remove_stop_words_job, text_sql.REMOVE_STOP_WORDS),
+    (monitoring.flag_rate_by_day, monitoring_sql.FLAG_RATE_BY_DAY),
+    (monitoring.crawl_delay_stats, monitoring_sql.CRAWL_DELAY_STATS),
 ]
 
 
