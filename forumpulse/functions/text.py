@@ -41,12 +41,41 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _delete(pattern: str):
+    def rule(c: Column | str) -> Column:
+        return F.regexp_replace(_col(c), F.lit(pattern), F.lit(""))
+
+    return rule
+
+
+def fold_case(c: Column | str) -> Column:
+    """Lower-case with the full Unicode mapping ('İ' gives 'i' and a combining dot)."""
+    return F.lower(_col(c))
+
+
+strip_bracketed = _delete(BRACKETED)
+strip_bracketed.__doc__ = "Delete each shortest [...] span inside one line."
+strip_urls = _delete(LINK)
+strip_urls.__doc__ = "Delete each link from 'http://', 'https://' or 'www.' up to the next white space."
+strip_tags = _delete(TAG)
+strip_tags.__doc__ = "Delete each shortest <...> span inside one line, with any '>' right after it."
+strip_punctuation = _delete(PUNCTUATION)
+strip_punctuation.__doc__ = "Delete the 32 ASCII punctuation marks."
+strip_newlines = _delete(LINE_FEED)
+strip_newlines.__doc__ = "Delete line feeds, which joins the words on either side."
+strip_digit_words = _delete(DIGIT_WORD)
+strip_digit_words.__doc__ = "Delete each whole run of ASCII letters and digits that holds a digit."
+
+# The cleaning chain, in order.
+CLEANING_STEPS = (fold_case, strip_bracketed, strip_urls, strip_tags, strip_punctuation, strip_newlines, strip_digit_words)
+
+
 def clean_text(c: Column | str) -> Column:
     """Lower-case, then delete brackets, links, tags, punctuation, line feeds
     and digit words, in that order. Null stays null."""
-    out = F.lower(_col(c))
-    for pattern in CLEANING_RULES:
-        out = F.regexp_replace(out, F.lit(pattern), F.lit(""))
+    out = _col(c)
+    for step in CLEANING_STEPS:
+        out = step(out)
     return out
 
 

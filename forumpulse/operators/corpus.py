@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.labels import is_binary_label, parse_label
-from forumpulse.functions.text import clean_text, tokenize
+from forumpulse.functions.text import clean_text, join_tokens, tokenize
 from forumpulse.operators.joins import VOCAB_BROADCAST_ROWS, join_lookup
 
 PREPARED_COLUMNS = ("split", "id", "subreddit", "post_id", "label", "clean_text", "words", "filtered")
@@ -64,6 +64,19 @@ def prepare_corpus(raw: DataFrame, split: str, keep: tuple[str, ...] = ()) -> Da
     return remove_stop_words(prepared, "words", "filtered").select(*PREPARED_COLUMNS, *keep)
 
 
+def flatten_tokens(df: DataFrame, columns: tuple[str, ...] = ("words", "filtered")) -> DataFrame:
+    """Replace token arrays with space-joined strings (``<name>_str``) for text storage."""
+    out = df
+    for c in columns:
+        out = out.withColumn(f"{c}_str", join_tokens(c)).drop(c)
+    return out
+
+
+def restore_tokens(df: DataFrame, column: str = "words_str", output: str = "words") -> DataFrame:
+    """Rebuild a token array from its space-joined string; null or empty gives []."""
+    return df.withColumn(output, tokenize(F.coalesce(F.col(column), F.lit(""))))
+
+
 def label_balance(prepared: DataFrame) -> DataFrame:
     """Per split: rows, positives, negatives and the majority-class rate in percent."""
     agg = prepared.groupBy("split").agg(

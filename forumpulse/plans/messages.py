@@ -30,27 +30,32 @@ def reject_bad_messages(spark: SparkSession, tables: str, quarantine: str | None
     return spark.read.parquet(path)
 
 
-def _all_strings(df: DataFrame) -> list:
-    # Every value as a JSON string: strings unchanged, numbers in their
-    # shortest exact decimal form (NaN as "NaN"), null as the empty string.
-    return [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns]
+def string_record(df: DataFrame):
+    """One JSON object per row with every value as a string.
+
+    Strings stay as they are, numbers take their shortest exact decimal
+    form (NaN as "NaN"), and null becomes the empty string.
+    """
+    return encode_json(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
+
+
+def publish_table(df: DataFrame, sink: Topic) -> None:
+    """Publish every row of ``df`` as one keyless JSON message of string values."""
+    write_messages(as_messages(df.select(string_record(df).alias("value"))), sink)
 
 
 def replay_test_set_messages(spark: SparkSession, tables: str, sink: Topic | None = None) -> DataFrame:
     """Publish every test row as a keyless JSON message of string values.
 
-    Returns id and value. The messages go to ``sink`` (a topic or folder).
+    Returns id and value, read back from the sink when it is a folder.
     """
     test = read_table(spark, tables, "test_posts")
-    published = test.select(F.col("id"), encode_json(*_all_strings(test)).alias("value"))
     sink = sink or Topic.files(f"{new_workspace(spark, 'replay_test_set')}/messages")
-    write_messages(as_messages(published), sink)
+    publish_table(test, sink)
     if sink.kind == "files":
         back = read_topic(spark, sink).select(F.col("value").cast("string").alias("value"))
-        return back.select(
-            F.get_json_object("value", "$.id").cast("long").alias("id"), "value"
-        )
-    return published
+        return back.select(F.get_json_object("value", "$.id").cast("long").alias("id"), "value")
+    return test.select("id", string_record(test).alias("value"))
 
 
 def collect_crawl_posts(spark: SparkSession, tables: str, sink: Topic | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ from forumpulse.operators.submissions import merge_latest
 from forumpulse.plans.corpus import prepared_corpus, split_of
 from forumpulse.plans.monitoring import first_seen
 from forumpulse.sources.snapshots import latest_snapshot, write_snapshot
-from forumpulse.sources.storage import path_exists
-from forumpulse.sources.tables import new_workspace, read_table, shared_dir
+from forumpulse.sources.storage import fingerprint, path_exists
+from forumpulse.sources.tables import new_workspace, read_table, shared_dir, table_path
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,8 @@ def serving_model(
     copied without its model folders, say), the named candidate is refitted
     on the prepared training corpus with the offline settings and saved
     under ``model_root``, by default a folder in the shared folder keyed by
-    the tables, run and model, so later jobs load it instead of refitting.
+    the labelled tables' files, the run and the model, so later jobs load
+    it instead of refitting, and changed training data refits it.
     Raises ``NoServingModel`` when no run has a winner.
     """
     rows = current_winner(_evaluations(spark, tables, leaderboard)).collect()
@@ -58,7 +59,8 @@ def serving_model(
     winner = rows[0]
     if winner.model_path and path_exists(spark, winner.model_path):
         return load_model(winner.model_path), winner
-    key = hashlib.sha1(f"{tables}|{winner.run_id}|{winner.model}".encode()).hexdigest()[:16]
+    inputs = [table_path(tables, t) for t in ("train_posts", "test_posts")]
+    key = hashlib.sha1(f"{fingerprint(spark, inputs)}|{winner.run_id}|{winner.model}".encode()).hexdigest()[:16]
     root = model_root or f"{shared_dir(spark)}/forumpulse/serving_models/{key}"
     path = f"{root}/run={winner.run_id}/{winner.model}"
     if path_exists(spark, f"{path}/metadata/_SUCCESS"):

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.functions.labels import is_binary_label, parse_label
-from forumpulse.functions.text import clean_text, count_words, join_tokens, tokenize
-from forumpulse.operators.corpus import drop_incomplete, remove_stop_words
+from forumpulse.functions.text import clean_text, count_words, tokenize
+from forumpulse.operators.corpus import drop_incomplete, flatten_tokens, remove_stop_words, restore_tokens
 from forumpulse.plans.corpus import prepared_corpus
 from forumpulse.sources.csv import read_csv, write_csv
 from forumpulse.sources.tables import new_workspace, read_table
@@ -62,8 +62,8 @@ def csv_round_trip(spark: SparkSession, tables: str, folder: str | None = None)
 def token_string_round_trip(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Prepared tokens flattened to text, stored as CSV, read back and re-tokenised."""
     prepared = prepared_corpus(spark, tables)
-    flat = prepared.select("id", join_tokens("words").alias("words_str"))
+    flat = flatten_tokens(prepared.select("id", "words"), ("words",))
     path = folder or f"{new_workspace(spark, 'token_string_round_trip')}/words_csv"
     write_csv(flat, path)
     back = read_csv(spark, path, schema="id long, words_str string")
-    return back.select("id", "words_str", tokenize(F.coalesce("words_str", F.lit(""))).alias("restored"))
+    return restore_tokens(back, "words_str", "restored")

@@ -28,3 +28,27 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths``: names, sizes and modification times.
+
+    It changes whenever a file is added, removed or rewritten, so it can key
+    results derived from those files.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        if not fs.exists(hpath):
+            digest.update(f"{path}:missing".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
