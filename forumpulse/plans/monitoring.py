@@ -9,7 +9,7 @@ from forumpulse.functions.text import clean_text, tokenize
 from forumpulse.operators import stats
 from forumpulse.operators.arrivals import first_arrivals
 from forumpulse.operators.corpus import remove_stop_words
-from forumpulse.operators.messages import decode_posts, prepare_posts
+from forumpulse.operators.messages import decode_detections, decode_posts, prepare_posts
 from forumpulse.operators.ranking import top_k_with_ties
 from forumpulse.sources.tables import read_table
 
@@ -132,3 +132,20 @@ def flag_rate_by_day(spark: SparkSession, tables: str) -> DataFrame:
 def crawl_delay_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per community: delay between a post's creation and its first crawl message."""
     return stats.crawl_delay_stats(stats.crawl_post_timing(_crawl(spark, tables)))
+
+
+def top_flagged_terms(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent non-stop-word terms of each community's posts first flagged as stress.
+
+    Uses the text of each flagged post's first prediction message, which the
+    online job has already cleaned; it is tokenised and stop words removed.
+    """
+    dets = decode_detections(_detected(spark, tables)).where(F.col("community").isNotNull())
+    state = first_arrivals(dets, carry=["label_pred", "text"])
+    flagged = state.where((F.col("first_label_pred") == 1.0) & F.col("first_text").isNotNull())
+    words = flagged.select("community", tokenize("first_text").alias("words"))
+    terms = remove_stop_words(words, "words", "filtered").select("community", F.explode("filtered").alias("term"))
+    counts = terms.groupBy("community", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+    return top_k_with_ties(counts, "occurrences", k, partition_by=["community"]).select(
+        "community", "rank", "term", "occurrences"
+    )

@@ -264,6 +264,20 @@ SELECT community, CAST(count(*) AS BIGINT) AS unique_posts, CAST(count(delay) AS
 FROM firsts GROUP BY community
 """
 
+TOP_FLAGGED_TERMS = f"""
+WITH {DECODED_DETECTIONS}, {POST_STATE},
+terms AS (
+  SELECT community,
+         unnest(list_filter(coalesce(regexp_extract_all(lower(text), '[A-Za-z0-9_]+'), []),
+                            lambda w: NOT list_contains({{stop_words}}, lower(w)))) AS term
+  FROM ranked WHERE rn = 1 AND label_pred = 1.0 AND text IS NOT NULL
+),
+counted AS (SELECT community, term, CAST(count(*) AS BIGINT) AS occurrences FROM terms GROUP BY community, term),
+ranked_terms AS (SELECT *, CAST(rank() OVER (PARTITION BY community ORDER BY occurrences DESC) AS INTEGER) AS rank
+                 FROM counted)
+SELECT community, rank, term, occurrences FROM ranked_terms WHERE rank <= 10
+"""
+
 
 def _fill_text_rules(sql: str) -> str:
     from forumpulse.plans import text_sql
@@ -278,3 +292,4 @@ def _fill_text_rules(sql: str) -> str:
 PREPARE_CRAWL_MESSAGES = _fill_text_rules(PREPARE_CRAWL_MESSAGES)
 EMBED_CRAWL_POSTS = _fill_text_rules(EMBED_CRAWL_POSTS)
 TOP_TERMS_PER_COMMUNITY = _fill_text_rules(TOP_TERMS_PER_COMMUNITY)
+TOP_FLAGGED_TERMS = _fill_text_rules(TOP_FLAGGED_TERMS)

@@ -56,6 +56,7 @@ CASES = [
     (text.remove_stop_words_job, text_sql.REMOVE_STOP_WORDS),
     (monitoring.flag_rate_by_day, monitoring_sql.FLAG_RATE_BY_DAY),
     (monitoring.crawl_delay_stats, monitoring_sql.CRAWL_DELAY_STATS),
+    (monitoring.top_flagged_terms, monitoring_sql.TOP_FLAGGED_TERMS),
 ]
 
 
