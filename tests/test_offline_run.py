@@ -17,3 +17,12 @@ def test_candidates_beat_the_majority_rate_on_held_out_rows(spark, data_root):
         assert r["accuracy_pct"] > balance["test"]["majority_rate"], r["model"]
     best = max(board, key=lambda r: (r["accuracy_pct"], -r["candidate_order"]))
     assert best["is_winner"]
+
+
+def test_word_vector_vocabularies_are_exact(spark, small_tables):
+    vocab = {r["word"]: r["occurrences"] for r in corpus.corpus_vocabulary(spark, small_tables).collect()}
+    full = training.train_word_vectors(spark, small_tables).collect()
+    assert {r["word"] for r in full} == set(vocab)
+    assert all(len(r["vector"]) == 100 and all(abs(x) < 1e6 for x in r["vector"]) for r in full)
+    at_scale = {r["word"] for r in training.train_word_vectors_at_scale(spark, small_tables).collect()}
+    assert at_scale == {w for w, n in vocab.items() if n >= 5}
