@@ -70,9 +70,10 @@ def start_detection(
     sink: Topic,
     checkpoint: str,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Score the crawl topic as it streams in and append predictions to ``sink``."""
-    records = prediction_records(model, stream_topic(spark, source))
+    records = prediction_records(model, stream_topic(spark, source, max_files_per_trigger))
     writer = message_stream_writer(records, sink, checkpoint)
     return writer.trigger(**(trigger or ONE_SECOND)).start()
 
@@ -97,13 +98,20 @@ def detect_crawl_stream(spark: SparkSession, tables: str, folder: str | None = N
 
 # Stateless preparation and mirroring ----------------------------------------
 
-def start_prepare(spark: SparkSession, source: Topic, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_prepare(
+    spark: SparkSession,
+    source: Topic,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
     """Decode, filter, clean and tokenise crawl messages into a Parquet folder.
 
     The file sink commits each micro-batch once, so restarts neither lose
     nor duplicate rows.
     """
-    prepared = prepare_posts(stream_topic(spark, source))
+    prepared = prepare_posts(stream_topic(spark, source, max_files_per_trigger))
     writer = prepared.writeStream.outputMode("append").format("parquet").option("path", output)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_SECOND)).start()
 
@@ -115,9 +123,16 @@ def prepare_crawl_stream(spark: SparkSession, tables: str, folder: str | None =
     return spark.read.parquet(f"{folder}/prepared")
 
 
-def start_mirror(spark: SparkSession, source: Topic, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_mirror(
+    spark: SparkSession,
+    source: Topic,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
     """Land every message of a topic unchanged into a Parquet folder."""
-    messages = stream_topic(spark, source).select(*MESSAGE_SCHEMA.fieldNames())
+    messages = stream_topic(spark, source, max_files_per_trigger).select(*MESSAGE_SCHEMA.fieldNames())
     writer = messages.writeStream.outputMode("append").format("parquet").option("path", output)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_SECOND)).start()
 

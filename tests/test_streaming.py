@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forumpulse.operators import stats
 from forumpulse.operators.messages import prepare_posts
 from forumpulse.plans.monitoring import first_seen
+from forumpulse.plans.serving import detections
 from forumpulse.sources.topics import MESSAGE_SCHEMA, Topic, read_topic, run_to_end, stream_topic
 from forumpulse.streaming import jobs
 from forumpulse.streaming.state import compact, current_state, start_keyed_state
@@ -51,10 +52,7 @@ def run_state_in_two_starts(spark, make_state, topic, out, ckpt):
     # First start reads two files, then the job stops; the second start
     # resumes from the checkpoint and reads the rest.
     first = make_state(stream_topic(spark, topic, max_files_per_trigger=1))
-    q = start_keyed_state(first, out, ckpt, {"processingTime": "0 seconds"})
-    while len([p for p in q.recentProgress if p["numInputRows"] > 0]) < 2:
-        q.awaitTermination(0.2)
-    q.stop()
+    stop_after_batches(start_keyed_state(first, out, ckpt, {"processingTime": "0 seconds"}))
     second = make_state(stream_topic(spark, topic, max_files_per_trigger=2))
     run_to_end(start_keyed_state(second, out, ckpt, {"availableNow": True}))
     return first.schema
@@ -94,16 +92,23 @@ def test_first_seen_state_keeps_the_earliest_copy_across_batches(spark, topic_fo
     assert _sorted(running) == _sorted(first_seen(read_topic(spark, topic)).select(*cols))
 
 
+def stop_after_batches(query, batches=2):
+    while len([p for p in query.recentProgress if p["numInputRows"] > 0]) < batches:
+        query.awaitTermination(0.2)
+    query.stop()
+
+
 def test_prepare_and_mirror_streams_neither_lose_nor_repeat_rows(spark, topic_folder):
     topic, scratch = topic_folder
     for start in (jobs.start_prepare, jobs.start_mirror):
         out, ckpt = f"{scratch}/{start.__name__}", f"{scratch}/{start.__name__}_ckpt"
-        q = start(spark, topic, out, ckpt, {"availableNow": True})
-        run_to_end(q)
-        run_to_end(start(spark, topic, out, ckpt, {"availableNow": True}))  # restart: nothing new
+        # Stopped after two files, then restarted from the checkpoint.
+        stop_after_batches(start(spark, topic, out, ckpt, {"processingTime": "0 seconds"}, max_files_per_trigger=1))
+        run_to_end(start(spark, topic, out, ckpt, {"availableNow": True}))
+        run_to_end(start(spark, topic, out, ckpt, {"availableNow": True}))  # nothing new
     prepared = spark.read.parquet(f"{scratch}/start_prepare")
-    assert _sorted(prepared) == _sorted(prepare_posts(read_topic(spark, topic)).select(*prepared.columns))
     assert prepared.count() > 200
+    assert _sorted(prepared) == _sorted(prepare_posts(read_topic(spark, topic)).select(*prepared.columns))
     mirrored = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/start_mirror")
     assert mirrored.count() == read_topic(spark, topic).count() == 300
     assert mirrored.select("partition", "offset").distinct().count() == mirrored.count()
@@ -112,9 +117,11 @@ def test_prepare_and_mirror_streams_neither_lose_nor_repeat_rows(spark, topic_fo
 def test_stream_detection_equals_batch_scoring(spark, topic_folder, corpus_model):
     topic, scratch = topic_folder
     sink = Topic.files(f"{scratch}/detections")
-    run_to_end(jobs.start_detection(spark, corpus_model, topic, sink, f"{scratch}/det_ckpt", {"availableNow": True}))
+    ckpt = f"{scratch}/det_ckpt"
+    stop_after_batches(jobs.start_detection(spark, corpus_model, topic, sink, ckpt, {"processingTime": "0 seconds"},
+                                            max_files_per_trigger=1))
+    run_to_end(jobs.start_detection(spark, corpus_model, topic, sink, ckpt, {"availableNow": True}))
     streamed = jobs.read_predictions(spark, sink)
-    from forumpulse.plans.serving import detections
     batch = detections(corpus_model, read_topic(spark, topic)).drop("partition", "offset")
     assert streamed.count() > 200
     assert _sorted(streamed) == _sorted(batch.select(*streamed.columns))
