@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.labels import is_binary_label, parse_label
 from forumpulse.functions.text import clean_text, join_tokens, tokenize
-from forumpulse.operators.joins import VOCAB_BROADCAST_ROWS, join_lookup
 
 PREPARED_COLUMNS = ("split", "id", "subreddit", "post_id", "label", "clean_text", "words", "filtered")
 
@@ -121,8 +120,11 @@ def vocabulary_coverage(prepared_test: DataFrame, vocab: DataFrame) -> DataFrame
     counts = per_id.select("id", F.explode("words").alias("word")).groupBy("id", "word").agg(
         F.count(F.lit(1)).alias("n")
     )
+    # The vocabulary is derived from the training rows, so its size is known
+    # only once it is computed: adaptive execution measures it after its
+    # shuffle and broadcasts it only below its threshold.
     known_words = vocab.select("word").distinct().withColumn("known", F.lit(True))
-    known = join_lookup(counts, known_words, "word", "inner", max_broadcast_rows=VOCAB_BROADCAST_ROWS)
+    known = counts.join(known_words, "word", "inner")
     per_id_known = known.groupBy("id").agg(F.sum("n").cast("int").alias("known_tokens"))
     out = prepared_test.select("id", F.size("words").alias("tokens")).join(per_id_known, "id", "left_outer")
     known_tokens = F.coalesce("known_tokens", F.lit(0))

@@ -1,8 +1,10 @@
 """Joins against lookup tables, broadcasting only behind a size check.
 
-A lookup side (word vectors, a vocabulary, a watch list) is broadcast only
-when its row count, measured before the join, is under a bound chosen for
-its row width. Above the bound the join shuffles both sides; adaptive query
+A stored lookup table (word vectors, say) is broadcast only when its row
+count, measured before the join, is under a bound chosen for its row width.
+Lookups derived inside a job are joined plainly: adaptive execution
+measures them after their shuffle and broadcasts them only below its
+threshold. Above the bound the join shuffles both sides; adaptive query
 execution then splits skewed partitions of the big side, so a word that
 makes up a large share of all tokens does not stall one task.
 """
