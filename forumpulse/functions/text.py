@@ -41,11 +41,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _delete(pattern: str):
-    def rule(c: Column | str) -> Column:
-        return F.regexp_replace(_col(c), F.lit(pattern), F.lit(""))
-
-    return rule
+def _delete(c: Column | str, pattern: str) -> Column:
+    return F.regexp_replace(_col(c), F.lit(pattern), F.lit(""))
 
 
 def fold_case(c: Column | str) -> Column:
@@ -53,18 +50,35 @@ def fold_case(c: Column | str) -> Column:
     return F.lower(_col(c))
 
 
-strip_bracketed = _delete(BRACKETED)
-strip_bracketed.__doc__ = "Delete each shortest [...] span inside one line."
-strip_urls = _delete(LINK)
-strip_urls.__doc__ = "Delete each link from 'http://', 'https://' or 'www.' up to the next white space."
-strip_tags = _delete(TAG)
-strip_tags.__doc__ = "Delete each shortest <...> span inside one line, with any '>' right after it."
-strip_punctuation = _delete(PUNCTUATION)
-strip_punctuation.__doc__ = "Delete the 32 ASCII punctuation marks."
-strip_newlines = _delete(LINE_FEED)
-strip_newlines.__doc__ = "Delete line feeds, which joins the words on either side."
-strip_digit_words = _delete(DIGIT_WORD)
-strip_digit_words.__doc__ = "Delete each whole run of ASCII letters and digits that holds a digit."
+def strip_bracketed(c: Column | str) -> Column:
+    """Delete each shortest [...] span inside one line."""
+    return _delete(c, BRACKETED)
+
+
+def strip_urls(c: Column | str) -> Column:
+    """Delete each link from 'http://', 'https://' or 'www.' up to the next white space."""
+    return _delete(c, LINK)
+
+
+def strip_tags(c: Column | str) -> Column:
+    """Delete each shortest <...> span inside one line, with any '>' right after it."""
+    return _delete(c, TAG)
+
+
+def strip_punctuation(c: Column | str) -> Column:
+    """Delete the 32 ASCII punctuation marks."""
+    return _delete(c, PUNCTUATION)
+
+
+def strip_newlines(c: Column | str) -> Column:
+    """Delete line feeds, which joins the words on either side."""
+    return _delete(c, LINE_FEED)
+
+
+def strip_digit_words(c: Column | str) -> Column:
+    """Delete each whole run of ASCII letters and digits that holds a digit."""
+    return _delete(c, DIGIT_WORD)
+
 
 # The cleaning chain, in order.
 CLEANING_STEPS = (fold_case, strip_bracketed, strip_urls, strip_tags, strip_punctuation, strip_newlines, strip_digit_words)
