@@ -67,56 +67,49 @@ def vectors_table(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-def _linear_svm():
+def _linear_svm(**overrides):
     # Hinge loss, at most 100 iterations, no regularisation, tolerance 1e-6,
     # threshold 0 on the margin, standardised features, with intercept.
-    return LinearSVC(
-        featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION,
-        maxIter=100, regParam=0.0, tol=1e-6, threshold=0.0, standardization=True, fitIntercept=True,
-    )
+    params = dict(maxIter=100, regParam=0.0, tol=1e-6, threshold=0.0, standardization=True, fitIntercept=True)
+    return LinearSVC(featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION, **{**params, **overrides})
 
 
-def _random_forest():
+def _random_forest(**overrides):
     # 20 bootstrapped trees, depth 5, 32 bins, Gini, square-root feature subsets.
-    return RandomForestClassifier(
-        featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION,
-        numTrees=20, maxDepth=5, maxBins=32, impurity="gini", featureSubsetStrategy="sqrt",
-        bootstrap=True, seed=SEED,
-    )
+    params = dict(numTrees=20, maxDepth=5, maxBins=32, impurity="gini", featureSubsetStrategy="sqrt",
+                  bootstrap=True, seed=SEED)
+    return RandomForestClassifier(featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION,
+                                  **{**params, **overrides})
 
 
-def _logistic_regression():
+def _logistic_regression(**overrides):
     # Binomial, at most 100 iterations, no regularisation, tolerance 1e-6,
     # standardised features, with intercept, threshold 0.5.
-    return LogisticRegression(
-        featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION,
-        family="binomial", maxIter=100, regParam=0.0, tol=1e-6, standardization=True,
-        fitIntercept=True, threshold=0.5,
-    )
+    params = dict(family="binomial", maxIter=100, regParam=0.0, tol=1e-6, standardization=True,
+                  fitIntercept=True, threshold=0.5)
+    return LogisticRegression(featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION,
+                              **{**params, **overrides})
 
 
-def _boosted_trees():
+def _boosted_trees(**overrides):
     # 20 rounds, depth 5, 32 bins, step 0.1, logistic loss, no subsampling.
-    return GBTClassifier(
-        featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION,
-        maxIter=20, maxDepth=5, maxBins=32, stepSize=0.1, lossType="logistic",
-        subsamplingRate=1.0, seed=SEED,
-    )
+    params = dict(maxIter=20, maxDepth=5, maxBins=32, stepSize=0.1, lossType="logistic",
+                  subsamplingRate=1.0, seed=SEED)
+    return GBTClassifier(featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION, **{**params, **overrides})
 
 
-def _decision_tree():
+def _decision_tree(**overrides):
     # One tree, depth 5, 32 bins, Gini, at least one row per leaf.
-    return DecisionTreeClassifier(
-        featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION,
-        maxDepth=5, maxBins=32, impurity="gini", minInstancesPerNode=1, seed=SEED,
-    )
+    params = dict(maxDepth=5, maxBins=32, impurity="gini", minInstancesPerNode=1, seed=SEED)
+    return DecisionTreeClassifier(featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION,
+                                  **{**params, **overrides})
 
 
 @dataclass(frozen=True)
 class Candidate:
     name: str
     order: int
-    make: Callable[[], object]
+    make: Callable[..., object]
 
 
 # The candidates of an offline run, in their fixed order; ties in accuracy go
@@ -137,6 +130,31 @@ def candidate(name: str) -> Candidate:
     raise KeyError(f"unknown classifier {name!r}; expected one of {[c.name for c in CANDIDATES]}")
 
 
+def fit_linear_svm(features: DataFrame, **overrides):
+    """Fit the linear SVM on (features, label) rows; settings overridable."""
+    return _linear_svm(**overrides).fit(features)
+
+
+def fit_random_forest(features: DataFrame, **overrides):
+    """Fit the random forest on (features, label) rows; settings overridable."""
+    return _random_forest(**overrides).fit(features)
+
+
+def fit_logistic(features: DataFrame, **overrides):
+    """Fit the logistic regression on (features, label) rows; settings overridable."""
+    return _logistic_regression(**overrides).fit(features)
+
+
+def fit_boosted_trees(features: DataFrame, **overrides):
+    """Fit the gradient-boosted trees on (features, label) rows; settings overridable."""
+    return _boosted_trees(**overrides).fit(features)
+
+
+def fit_decision_tree(features: DataFrame, **overrides):
+    """Fit the decision tree on (features, label) rows; settings overridable."""
+    return _decision_tree(**overrides).fit(features)
+
+
 def training_features(word_vectors: Word2VecModel, train: DataFrame) -> DataFrame:
     """Document vectors and labels of the training rows, as classifiers read them."""
     return word_vectors.transform(train.select("words", F.col("label").cast("double").alias("label"))).select(
@@ -166,9 +184,9 @@ def cached_training_set(features: DataFrame) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
-def fit_two_stage(name: str, word_vectors: Word2VecModel, features: DataFrame) -> PipelineModel:
+def fit_two_stage(name: str, word_vectors: Word2VecModel, features: DataFrame, **overrides) -> PipelineModel:
     """Fit candidate ``name`` on precomputed features; return [vectors, classifier]."""
-    classifier = candidate(name).make().fit(features)
+    classifier = candidate(name).make(**overrides).fit(features)
     return PipelineModel(stages=[word_vectors, classifier])
 
 

@@ -163,20 +163,52 @@ def _run_state(spark: SparkSession, state: DataFrame, folder: str) -> None:
     run_to_end(start_post_state(spark, state, f"{folder}/state", f"{folder}/checkpoint", TO_END))
 
 
+def start_running_feed_stats(
+    spark: SparkSession, source: Topic, output: str, checkpoint: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep per-post crawl state for the feed statistics as the crawl topic streams in."""
+    state = stats.crawl_post_state(stream_topic(spark, source, max_files_per_trigger))
+    return start_post_state(spark, state, output, checkpoint, trigger)
+
+
+def read_running_feed_stats(spark: SparkSession, output: str) -> DataFrame:
+    """Current feed statistics from the output of ``start_running_feed_stats``."""
+    schema = stats.crawl_post_state(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    return stats.feed_stats(current_state(spark, output, schema, POST_KEY))
+
+
+def start_running_detection_stats(
+    spark: SparkSession, source: Topic, output: str, checkpoint: str, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep per-post detection state for the detection statistics as predictions stream in."""
+    state = stats.detection_post_state(stream_topic(spark, source, max_files_per_trigger))
+    return start_post_state(spark, state, output, checkpoint, trigger)
+
+
+def read_running_detection_stats(spark: SparkSession, output: str) -> DataFrame:
+    """Current detection statistics from the output of ``start_running_detection_stats``."""
+    schema = stats.detection_post_state(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    return stats.detection_stats(current_state(spark, output, schema, POST_KEY))
+
+
 def running_crawl_feed_stats(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Crawl feed statistics kept by a stream over the crawl topic."""
     folder = folder or new_workspace(spark, "running_crawl_feed_stats")
-    state = stats.crawl_post_state(stream_topic(spark, _crawl_topic(tables)))
-    _run_state(spark, state, folder)
-    return stats.feed_stats(current_state(spark, f"{folder}/state", state.schema, POST_KEY))
+    query = start_running_feed_stats(spark, _crawl_topic(tables), f"{folder}/state", f"{folder}/checkpoint", TO_END)
+    run_to_end(query)
+    return read_running_feed_stats(spark, f"{folder}/state")
 
 
 def running_detection_stats(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Detection statistics kept by a stream over the detection topic."""
     folder = folder or new_workspace(spark, "running_detection_stats")
-    state = stats.detection_post_state(stream_topic(spark, _detection_topic(tables)))
-    _run_state(spark, state, folder)
-    return stats.detection_stats(current_state(spark, f"{folder}/state", state.schema, POST_KEY))
+    query = start_running_detection_stats(
+        spark, _detection_topic(tables), f"{folder}/state", f"{folder}/checkpoint", TO_END
+    )
+    run_to_end(query)
+    return read_running_detection_stats(spark, f"{folder}/state")
 
 
 def stream_first_seen_posts(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:

@@ -95,3 +95,17 @@ def test_scoring_needs_no_probability_column(spark, corpus):
     assert out.columns == ["id", "words", "label_pred"]
     assert {r["label_pred"] for r in out.collect()} <= {0.0, 1.0}
     assert out.where(F.col("label_pred").isNull()).count() == 0
+
+
+def test_each_candidate_can_be_fitted_alone_with_overrides(spark, corpus):
+    from forumpulse.operators import models
+
+    train, test, w2v = corpus
+    feats = training_features(w2v, train)
+    tree = models.fit_decision_tree(feats, maxDepth=2)
+    assert tree.getOrDefault("maxDepth") == 2
+    svm = models.fit_linear_svm(feats, maxIter=5)
+    assert svm.getOrDefault("maxIter") == 5
+    assert models.fit_logistic(feats, maxIter=5).getOrDefault("maxIter") == 5
+    assert models.fit_random_forest(feats, numTrees=3).getNumTrees == 3
+    assert models.fit_boosted_trees(feats, maxIter=3).getNumTrees == 3
