@@ -144,3 +144,39 @@ def test_stop_words_match_the_feature_library(spark):
 @pytest.mark.parametrize("text", ["a" * 20000 + "1", ("word " * 4000) + "x9"])
 def test_long_texts_are_processed_whole(spark, text):
     assert _run(spark, [text], clean_text("t")) == [python_clean(text)]
+
+
+def test_tokens_equal_the_regex_tokenizer(spark):
+    from pyspark.ml.feature import RegexTokenizer
+
+    texts = [t for t in _random_texts(300, seed=11)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").withColumn("c", clean_text("t"))
+    stock = RegexTokenizer(inputCol="c", outputCol="stock", pattern="\\W", minTokenLength=1).transform(df)
+    rows = stock.select("i", "stock", tokenize("c", lower_first=False).alias("ours")).collect()
+    for r in rows:
+        assert r["ours"] == [w for w in r["stock"] if w], texts[r["i"]]
+
+
+def test_word_counts_equal_python_split(spark):
+    texts = _random_texts(400, seed=13)
+    for t, n in zip(texts, _run(spark, texts, count_words("t"))):
+        assert n == len(t.split()), repr(t)
+
+
+def test_rules_hold_for_generated_texts(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("aZ09 _-'[]<>()/:.\n\r\t\x0b\xa0\u200b\u00e9\u03a3\u0130\u2028\u0085") + ["http://", "www.", "<b>", "[x]"])
+    texts = st.lists(alphabet, max_size=30).map("".join)
+
+    @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+    @given(st.lists(texts, min_size=1, max_size=20))
+    def check(batch):
+        cleaned = _run(spark, batch, clean_text("t"))
+        counts = _run(spark, batch, count_words("t"))
+        for t, c, n in zip(batch, cleaned, counts):
+            assert c == python_clean(t)
+            assert n == len(t.split())
+
+    check()
