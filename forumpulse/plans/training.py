@@ -9,6 +9,7 @@ leaderboard row per candidate with the winner marked.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -135,6 +136,7 @@ def train_and_select_model(
     run_id: int | None = None,
     leaderboard: str | None = None,
     folder: str | None = None,
+    parallelism: int = len(CANDIDATES),
 ) -> DataFrame:
     """The offline run: fit and evaluate the five candidates and mark the winner.
 
@@ -149,13 +151,20 @@ def train_and_select_model(
     scored = []
     fitted = []
     with cached_training_set(training_features(run.word_vectors, run.train)) as features:
-        for cand in CANDIDATES:
-            try:
-                fitted.append((cand, fit_two_stage(cand.name, run.word_vectors, features)))
-            except Exception:
-                log.exception("candidate %s failed to fit; it gets no leaderboard row", cand.name)
-    for cand, model in fitted:
-        path = save_model(model, f"{run.folder}/models/run={run_id}/{cand.name}")
+        # The candidates are independent; fitting them from a thread pool lets
+        # their (often small) jobs run side by side on the cluster.
+        def fit_and_save(cand):
+            model = fit_two_stage(cand.name, run.word_vectors, features)
+            return model, save_model(model, f"{run.folder}/models/run={run_id}/{cand.name}")
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [(cand, pool.submit(fit_and_save, cand)) for cand in CANDIDATES]
+            for cand, future in futures:
+                try:
+                    fitted.append((cand, *future.result()))
+                except Exception:
+                    log.exception("candidate %s failed to fit; it gets no leaderboard row", cand.name)
+    for cand, model, path in fitted:
         scored.append(
             score(model, test).select(
                 F.lit(cand.name).alias("model"),
