@@ -1,6 +1,6 @@
 """Column expressions shared by batch and streaming jobs."""
 
-from forumpulse.functions.labels import parse_label
+from forumpulse.functions.labels import is_binary_label, parse_label
 from forumpulse.functions.messages import (
     decode_detection,
     decode_post,
@@ -11,7 +11,14 @@ from forumpulse.functions.messages import (
 from forumpulse.functions.text import (
     clean_text,
     count_words,
+    fold_case,
     join_tokens,
+    strip_bracketed,
+    strip_digit_words,
+    strip_newlines,
+    strip_punctuation,
+    strip_tags,
+    strip_urls,
     tokenize,
 )
 
@@ -21,9 +28,17 @@ __all__ = [
     "decode_detection",
     "decode_post",
     "encode_json",
+    "fold_case",
+    "is_binary_label",
     "is_json_object",
     "join_tokens",
     "parse_label",
     "parse_number",
+    "strip_bracketed",
+    "strip_digit_words",
+    "strip_newlines",
+    "strip_punctuation",
+    "strip_tags",
+    "strip_urls",
     "tokenize",
 ]
