@@ -6,7 +6,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from forumpulse.operators import stats
 from forumpulse.operators.messages import prepare_posts
