@@ -26,3 +26,18 @@ def test_word_vector_vocabularies_are_exact(spark, small_tables):
     assert all(len(r["vector"]) == 100 and all(abs(x) < 1e6 for x in r["vector"]) for r in full)
     at_scale = {r["word"] for r in training.train_word_vectors_at_scale(spark, small_tables).collect()}
     assert at_scale == {w for w, n in vocab.items() if n >= 5}
+
+
+def test_saved_model_evaluates_like_the_model_in_memory(spark, small_tables):
+    from forumpulse.operators.models import load_model, vectors_table
+    from forumpulse.operators.selection import accuracy
+
+    preds, path = training.train_candidate(spark, small_tables, "logistic_regression")
+    in_memory = accuracy(preds).first()
+    saved = training.evaluate_saved_model(spark, small_tables, path).first()
+    assert saved["model_path"] == path
+    assert (saved["total_rows"], saved["matching_rows"]) == (in_memory["total_rows"], in_memory["matching_rows"])
+    # The reloaded word vectors equal the saved ones word for word.
+    reloaded = {r["word"]: r["vector"] for r in vectors_table(load_model(path).stages[0]).collect()}
+    run_vectors = {r["word"]: r["vector"] for r in training.train_word_vectors(spark, small_tables).collect()}
+    assert reloaded == run_vectors
