@@ -24,9 +24,13 @@ def prepare_crawl_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reject_bad_messages(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
-    """Crawl messages the online job drops, with the reason, written to a quarantine table."""
+    """Crawl messages the online job drops, with the reason, written to a quarantine table.
+
+    The table holds the rejects of the whole topic history, so a re-run
+    replaces it rather than adding the same rows again.
+    """
     path = quarantine or f"{new_workspace(spark, 'reject_bad_messages')}/quarantine"
-    rejected_posts(read_table(spark, tables, "crawl_messages", spread_rows=True)).write.mode("append").parquet(path)
+    rejected_posts(read_table(spark, tables, "crawl_messages", spread_rows=True)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

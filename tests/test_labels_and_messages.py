@@ -69,3 +69,11 @@ def test_prepare_and_reject_partition_the_messages(spark):
                         9: "null_value", 10: "incomplete"}
     empty = prepare_posts(msgs).where(F.col("offset") == 2).first()
     assert empty["clean_text"] == "" and empty["words"] == []
+
+
+def test_quarantine_is_replaced_on_a_rerun(spark, small_tables, scratch):
+    from forumpulse.plans.messages import reject_bad_messages
+
+    first = reject_bad_messages(spark, small_tables, quarantine=f"{scratch}/q").count()
+    again = reject_bad_messages(spark, small_tables, quarantine=f"{scratch}/q").count()
+    assert first == again > 0
