@@ -21,6 +21,10 @@ def top_k_with_ties(df: DataFrame, by: str, k: int, partition_by: Sequence[str]
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(F.col(by).desc())
         return df.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        # Both the top-k and the filter below read ``df``; a reliable
+        # checkpoint in the shared folder computes it once and cuts lineage.
+        df = df.checkpoint(eager=True)
     top = [r[0] for r in df.where(F.col(by).isNotNull()).select(by).orderBy(F.col(by).desc()).limit(k).collect()]
     if not top:
         return df.limit(0).withColumn("rank", F.lit(None).cast("int"))
