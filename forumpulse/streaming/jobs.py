@@ -193,6 +193,18 @@ def read_running_detection_stats(spark: SparkSession, output: str) -> DataFrame:
     return stats.detection_stats(current_state(spark, output, schema, POST_KEY))
 
 
+def compact_feed_state(spark: SparkSession, output: str) -> str:
+    """Fold the batches of ``start_running_feed_stats`` into a snapshot; return its path."""
+    schema = stats.crawl_post_state(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    return compact(spark, output, schema, POST_KEY)
+
+
+def compact_detection_state(spark: SparkSession, output: str) -> str:
+    """Fold the batches of ``start_running_detection_stats`` into a snapshot; return its path."""
+    schema = stats.detection_post_state(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    return compact(spark, output, schema, POST_KEY)
+
+
 def running_crawl_feed_stats(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Crawl feed statistics kept by a stream over the crawl topic."""
     folder = folder or new_workspace(spark, "running_crawl_feed_stats")
@@ -227,8 +239,7 @@ def compact_post_state(spark: SparkSession, tables: str, folder: str | None = No
     folder = folder or new_workspace(spark, "compact_post_state")
     state = stats.detection_post_state(stream_topic(spark, _detection_topic(tables)))
     _run_state(spark, state, folder)
-    path = compact(spark, f"{folder}/state", state.schema, POST_KEY)
-    compacted = spark.read.parquet(path)
+    compacted = spark.read.parquet(compact_detection_state(spark, f"{folder}/state"))
     return compacted.select(
         "community",
         "post_id",
