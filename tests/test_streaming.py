@@ -132,3 +132,15 @@ def corpus_model(spark):
     rows = [(i, i % 2, ["word", "calm" if i % 2 == 0 else "panic"]) for i in range(40)]
     df = spark.createDataFrame(rows, "id long, label int, words array<string>")
     return fit_model("logistic_regression", df, vectorSize=5)
+
+
+def test_public_running_feed_stats_survive_restart_and_compaction(spark, topic_folder):
+    topic, scratch = topic_folder
+    out, ckpt = f"{scratch}/feed", f"{scratch}/feed_ckpt"
+    stop_after_batches(jobs.start_running_feed_stats(spark, topic, out, ckpt, {"processingTime": "0 seconds"},
+                                                     max_files_per_trigger=1))
+    run_to_end(jobs.start_running_feed_stats(spark, topic, out, ckpt, {"availableNow": True}))
+    batch = stats.feed_stats(stats.crawl_post_state(read_topic(spark, topic)))
+    assert _sorted(jobs.read_running_feed_stats(spark, out)) == _sorted(batch)
+    jobs.compact_feed_state(spark, out)
+    assert _sorted(jobs.read_running_feed_stats(spark, out)) == _sorted(batch)
