@@ -284,9 +284,7 @@ def _fill_text_rules(sql: str) -> str:
 
     return sql.replace("{clean}", text_sql.CLEAN.format("text")).replace(
         "{tokens}", text_sql.TOKENS.format(text_sql.CLEAN.format("text"))
-    ).replace("{tokens_of_clean_text}", text_sql.TOKENS.format(text_sql.CLEAN.format("text"))).replace(
-        "{stop_words}", text_sql.sql_list(text_sql.default_stop_words())
-    )
+    ).replace("{tokens_of_clean_text}", text_sql.TOKENS.format(text_sql.CLEAN.format("text")))
 
 
 PREPARE_CRAWL_MESSAGES = _fill_text_rules(PREPARE_CRAWL_MESSAGES)

@@ -4,21 +4,9 @@ DuckDB's regular expressions are RE2, so the patterns are spelled for RE2:
 '.' becomes an explicit class without line breaks, and VT joins the white-space class.
 DuckDB's lower() maps 'İ' to a plain 'i' and never produces a final sigma,
 so the text is first mapped the way the full Unicode lower-casing does.
+Where a query drops stop words, ``{stop_words}`` stands for them (see ``sql_list``).
 """
 
-import glob
-import os
-import zipfile
-
-
-def default_stop_words() -> list[str]:
-    """Spark's default English stop words, read from the installed MLlib jar."""
-    import pyspark
-
-    jar = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))[0]
-    with zipfile.ZipFile(jar) as z:
-        return z.read("org/apache/spark/ml/feature/stopwords/english.txt").decode("utf-8").split()
-
 
 def sql_list(words: list[str]) -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
@@ -140,7 +128,5 @@ FROM test LEFT JOIN sums USING (r)
 REMOVE_STOP_WORDS = (
     "SELECT id, retrieved_at, list_filter("
     + TOKENS.format(CLEAN.format("selftext"))
-    + ", lambda w: NOT list_contains("
-    + sql_list(default_stop_words())
-    + ", lower(w))) AS filtered FROM submissions"
+    + ", lambda w: NOT list_contains({stop_words}, lower(w))) AS filtered FROM submissions"
 )

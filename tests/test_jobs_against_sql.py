@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 
 from forumpulse.plans import corpus, messages, monitoring, monitoring_sql, serving, serving_sql, text, text_sql
 from forumpulse.streaming import jobs
@@ -101,6 +102,7 @@ def odd_duck(odd_tables):
 
 def _compare(df, con, sql):
     cols = df.columns
+    sql = sql.replace("{stop_words}", text_sql.sql_list(StopWordsRemover.loadDefaultStopWords("english")))
     got = Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
     res = con.execute(sql)
     names = [d[0] for d in res.description]
