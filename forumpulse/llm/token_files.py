@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +45,19 @@ _JOINED = 2000
 _SOLID = np.zeros(256, bool)
 _SOLID[0x21:0x7F] = True
 _SOLID[0xC3:0xE0] = True
+# A text is also cut between a letter and one of these signs. Contractions and
+# special tokens hold none of them.
+_LETTER = np.zeros(256, bool)
+_LETTER[0x61:0x7B] = True
+_POINT = np.zeros(256, bool)
+_POINT[list(b",.;:!?*&%#$")] = True
 
 
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct chunk once.
 
-    Byte-level BPE never merges across a space that starts a word, so a text's
-    ids are those of its chunks, one after the other. New chunks go to the
+    Byte-level BPE never merges across a space that starts a word, nor from a
+    letter to a punctuation mark, so a text's ids are those of its chunks, one after the other. New chunks go to the
     tokenizer joined, and the bytes of its tokens tell where each chunk ends.
     Ids of chunks seen before are kept, up to a fixed number of chunks.
     """
@@ -70,6 +77,7 @@ class Encoder:
         for _, data, offsets in slices(column, _SLICE):
             cut = np.zeros(len(data) + 1, bool)
             cut[: len(data) - 1] = (data[:-1] == 0x20) & _SOLID[data[1:]]
+            cut[1 : len(data)] |= _LETTER[data[:-1]] & _POINT[data[1:]]
             cut[offsets] = True
             cut[-1] = False
             at = np.flatnonzero(cut)
@@ -104,6 +112,12 @@ class Encoder:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@lru_cache(1)
+def _encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker process, so that what it knows serves them all."""
+    return Encoder(path)
+
+
 def compress(ids: np.ndarray, base: int, min_count: int = MIN_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, rules, lengths): ``ids`` with its frequent pairs replaced by symbols from ``base`` on.
 
@@ -171,7 +185,7 @@ def decode(row: dict, start: int = 0, stop: int | None = None) -> np.ndarray:
 
 def _pack(tokenizer: str, end_id: int, shard_tokens: int, min_count: int) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         base = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         part, shard, first = TaskContext.get().partitionId(), 0, 0
         held, names, sizes, n = [], [], [], 0
@@ -237,7 +251,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return shards.join(parts, "part").withColumn("start", F.col("before") + F.col("first")).drop("before")
+    # parts has one row for each task that wrote
+    return shards.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("first")).drop("before")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
