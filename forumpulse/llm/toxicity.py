@@ -12,6 +12,7 @@ and a clean text by its worst and by one other.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,7 +25,7 @@ from forumpulse.llm.word_hashes import U64, Words, _byte_values, mix, words
 from forumpulse.sources.tables import read_table
 
 SAMPLE_TEXTS = 3000
-SAMPLE_BYTES = 8192
+SAMPLE_BYTES = 4096
 WINDOW = 32
 _WORD_BITS, _GRAM_BITS = 20, 18
 
@@ -183,10 +184,11 @@ def train(texts: list[str], toxic: np.ndarray, hidden: int = 6, steps: int = 200
         model.words, model.grams = (_weights([s[k] for s, f in zip(slots, fold) if f], toxic[fold], bits) for k, bits in ((0, _WORD_BITS), (1, _GRAM_BITS)))
         for i in np.flatnonzero(~fold):
             every[i] = model.windows(model.inputs(runs[i]), runs[i].bounds)[0]
+    count = np.array([e.shape[1] for e in every])
     x = np.concatenate(every, 1)
-    text = np.repeat(np.arange(len(every)), [e.shape[1] for e in every])
-    first = np.searchsorted(text, np.arange(len(every)))
-    count = np.bincount(text, minlength=len(every))
+    del every, runs, slots
+    text = np.repeat(np.arange(len(count)), count)
+    first = np.cumsum(count) - count
     wanted = toxic.astype(np.float32)
     odds = np.maximum(x[:, :, 0], x[:, :, 1]).max(0)  # at first, the worst window is that with the worst word
     moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in model.net.items()}
@@ -213,13 +215,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS)
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null, which is left out).
     Each sampled text counts with its first ``SAMPLE_BYTES`` characters, which
-    bounds what the driver holds. The sample is the same in every run.
+    bounds the memory of the one task that trains. The sample is the same in every run.
     """
     rows = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     chosen = [rows.where(f"toxic = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for k in (0, 1)]
     texts = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_BYTES).alias("text"))
-    got = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text", "toxic").limit(2 * sample).toPandas()
-    return train(got["text"].tolist(), got["toxic"].to_numpy())
+    order = [F.xxhash64("doc_id"), "doc_id", "text", "toxic"]
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic", "doc_id").orderBy(*order).limit(2 * sample)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = [(text, label) for b in batches for text, label in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+        model = train([text for text, _ in got], np.array([label for _, label in got], np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+
+    found = rows.coalesce(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(found["model"]) if found else train([], np.zeros(0, np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
