@@ -178,7 +178,9 @@ def train(texts: list[str], toxic: np.ndarray, hidden: int = 6, steps: int = 200
 
     runs = list(words(pa.array(texts, pa.string()), 1))  # one text each
     slots = [tuple(map(np.unique, _slots(run))) for run in runs]
-    half = np.arange(len(texts)) % 2
+    half = np.empty(len(texts), int)
+    for label in (0, 1):  # both halves get as many toxic texts
+        half[toxic == label] = np.arange((toxic == label).sum()) % 2
     every: list = [None] * len(texts)
     for fold in (half == 0, half == 1, half >= 0):
         model.words, model.grams = (_weights([s[k] for s, f in zip(slots, fold) if f], toxic[fold], bits) for k, bits in ((0, _WORD_BITS), (1, _GRAM_BITS)))
