@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number whose fraction, if any, is all zeros: '1', '+0', '1.0', '.0'.
-WHOLE_NUMBER = r"^[+-]?(?:[0-9]+(?:\.0*)?|\.0+)$"
+WHOLE_NUMBER = r"^[+-]?(?:[0-9]+(?:\.0*)?|\.0+)\z"
 
 
 def parse_label(c: Column | str) -> Column:

@@ -1,17 +1,15 @@
 """JSON message payloads: decoding posts and predictions, encoding records.
 
-Message values arrive as UTF-8 bytes. Decoding parses each value once with
-``from_json`` against a struct of strings, so Catalyst prunes unused fields,
-and numbers are narrowed afterwards: a JSON number and a JSON string holding
-a decimal number both become a double. A null value, invalid or truncated
-JSON and JSON that is not an object give null in every field.
+Message values arrive as UTF-8 bytes and are parsed strictly. Numbers are
+narrowed afterwards: a JSON number and a JSON string holding a decimal number
+both become a double. A null value, invalid or truncated JSON and JSON that is
+not an object give null in every field.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 # A decimal number as text, optionally with an exponent: '1712.5', '1.7E9'.
 DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
@@ -22,10 +20,6 @@ POST_KEYS = ("subreddit", "post_id", "text", "social_timestamp", "url")
 DETECTION_KEYS = ("label_pred", "subreddit", "post_id", "text", "social_timestamp")
 
 
-def _string_struct(keys: tuple[str, ...]) -> StructType:
-    return StructType([StructField(k, StringType()) for k in keys])
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -41,10 +35,30 @@ def parse_number(c: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def parsed_object(value: Column | str) -> Column:
+    """The message's JSON as a variant; null unless the whole value is one valid JSON document.
+
+    Text after the document, single quotes, raw control characters and
+    repeated keys make it invalid.
+    """
+    # Inside brackets, whatever follows the document is an error or a second element.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), as_text(value), F.lit("]"))), "$", "array<variant>")
+    return F.transform(F.array(listed), lambda each: F.when(F.size(each) == 1, each[0]))[0]  # parses once
+
+
+def text_of(parsed: Column | str, key: str) -> Column:
+    """The value of ``key`` in a parsed object as text; null if there is none."""
+    return F.try_variant_get(_col(parsed), f"$.{key}", "string")
+
+
+def is_object(parsed: Column | str) -> Column:
+    """True when a parsed value is a JSON object."""
+    return F.try_variant_get(_col(parsed), "$", "map<string,variant>").isNotNull()
+
+
 def is_json_object(value: Column | str) -> Column:
     """True when the value is a valid JSON object; false for null values."""
-    keys = F.json_object_keys(as_text(value))
-    return F.coalesce(keys.isNotNull(), F.lit(False))
+    return is_object(parsed_object(value))
 
 
 def decode_post(value: Column | str) -> Column:
@@ -52,13 +66,13 @@ def decode_post(value: Column | str) -> Column:
 
     Fields: community, post_id, text, social_timestamp (double), url.
     """
-    j = F.from_json(as_text(value), _string_struct(POST_KEYS))
+    j = parsed_object(value)
     return F.struct(
-        j["subreddit"].alias("community"),
-        j["post_id"].alias("post_id"),
-        j["text"].alias("text"),
-        parse_number(j["social_timestamp"]).alias("social_timestamp"),
-        j["url"].alias("url"),
+        text_of(j, "subreddit").alias("community"),
+        text_of(j, "post_id").alias("post_id"),
+        text_of(j, "text").alias("text"),
+        parse_number(text_of(j, "social_timestamp")).alias("social_timestamp"),
+        text_of(j, "url").alias("url"),
     )
 
 
@@ -67,13 +81,13 @@ def decode_detection(value: Column | str) -> Column:
 
     Fields: label_pred (double), community, post_id, text, social_timestamp.
     """
-    j = F.from_json(as_text(value), _string_struct(DETECTION_KEYS))
+    j = parsed_object(value)
     return F.struct(
-        parse_number(j["label_pred"]).alias("label_pred"),
-        j["subreddit"].alias("community"),
-        j["post_id"].alias("post_id"),
-        j["text"].alias("text"),
-        parse_number(j["social_timestamp"]).alias("social_timestamp"),
+        parse_number(text_of(j, "label_pred")).alias("label_pred"),
+        text_of(j, "subreddit").alias("community"),
+        text_of(j, "post_id").alias("post_id"),
+        text_of(j, "text").alias("text"),
+        parse_number(text_of(j, "social_timestamp")).alias("social_timestamp"),
     )
 
 

@@ -40,12 +40,17 @@ def remove_stop_words(df: DataFrame, input_col: str, output_col: str) -> DataFra
     return remover.transform(df)
 
 
+# Columns that name a row, and the type of each where a corpus lacks it.
+OPTIONAL = (("id", "long"), ("subreddit", "string"), ("post_id", "string"))
+
+
 def prepare_corpus(raw: DataFrame, split: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Prepared rows of one raw labelled table.
 
     Rows with a null or NaN anywhere (the raw label string included) are
     dropped first, then rows whose label is not 0 or 1. The text is cleaned
     and tokenised; ``filtered`` holds the tokens without stop words.
+    Only ``text`` and ``label`` are needed; ids are null where ``raw`` has none.
     Duplicate rows stay duplicated. Columns named in ``keep`` are passed
     through after the prepared columns.
     """
@@ -53,9 +58,7 @@ def prepare_corpus(raw: DataFrame, split: str, keep: tuple[str, ...] = ()) -> Da
     labelled = complete.withColumn("label", parse_label("label")).where(is_binary_label("label"))
     prepared = labelled.select(
         F.lit(split).alias("split"),
-        "id",
-        "subreddit",
-        "post_id",
+        *[c if c in raw.columns else F.lit(None).cast(t).alias(c) for c, t in OPTIONAL],
         "label",
         clean_text("text").alias("clean_text"),
         *keep,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +12,10 @@ from forumpulse.functions.messages import (
     DETECTION_KEYS,
     POST_KEYS,
     as_text,
-    decode_post,
-    is_json_object,
+    is_object,
     parse_number,
+    parsed_object,
+    text_of,
 )
 from forumpulse.functions.text import clean_text, tokenize
 
@@ -19,18 +23,11 @@ POST_FIELDS = ("community", "post_id", "text", "social_timestamp", "url")
 DETECTION_FIELDS = ("label_pred", "community", "post_id", "text", "social_timestamp")
 
 
-def _parse_fields(messages: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    # json_tuple parses each value once and yields every key as a string
-    # (numbers keep their JSON text); a null, invalid or non-object value
-    # gives nulls. Being a generator, it also stops Catalyst from copying
-    # the parse into filters on the decoded fields.
-    raw = [f"_{k}" for k in keys]
-    return messages.select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.json_tuple(as_text("value"), *keys).alias(*raw),
-    )
+def _parse_fields(messages: DataFrame, keys: tuple[str, ...], *more: str) -> DataFrame:
+    """Each message with its parsed JSON object (null if it isn't one) and the text of every key."""
+    # The generator keeps Catalyst from copying the parse into filters on the decoded fields.
+    rows = messages.select("partition", "offset", "timestamp", *more, F.explode(F.array(parsed_object("value"))).alias("_object"))
+    return rows.select("*", *[text_of("_object", k).alias(f"_{k}") for k in keys])
 
 
 def decode_posts(messages: DataFrame) -> DataFrame:
@@ -107,21 +104,14 @@ def rejected_posts(messages: DataFrame) -> DataFrame:
     Reasons: ``null_value``, ``not_json`` (not a valid JSON object) and
     ``incomplete`` (one of the five fields is null).
     """
-    decoded = messages.select(
-        "partition",
-        "offset",
-        F.col("value").cast("string").alias("value_text"),
-        is_json_object("value").alias("is_object"),
-        decode_post("value").alias("post"),
-    )
-    complete = F.lit(True)
-    for f in POST_FIELDS:
-        complete = complete & F.col(f"post.{f}").isNotNull()
+    decoded = _parse_fields(messages, POST_KEYS, "value")
+    present = [F.col(f"_{k}") for k in POST_KEYS if k != "social_timestamp"] + [parse_number("_social_timestamp")]
+    complete = reduce(and_, (c.isNotNull() for c in present))
     reason = (
-        F.when(F.col("value_text").isNull(), F.lit("null_value"))
-        .when(~F.col("is_object"), F.lit("not_json"))
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~is_object("_object"), F.lit("not_json"))
         .when(~complete, F.lit("incomplete"))
     )
-    return decoded.select("partition", "offset", "value_text", reason.alias("reason")).where(
+    return decoded.select("partition", "offset", as_text("value").alias("value_text"), reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )

@@ -11,15 +11,20 @@ from forumpulse.operators.embedding import embed
 from forumpulse.sources.tables import new_workspace, read_table
 
 
-def prepared_corpus(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+def prepared_corpus(
+    spark: SparkSession, tables: str, folder: str | None = None, labelled: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Prepare train_posts and test_posts, store them, and return the stored rows.
 
+    ``labelled`` replaces the two tables by training and test rows of your own,
+    from CSV for instance, which need only ``text`` and ``label``.
+
     The table is written once, partitioned by ``split``, so later readers of
     one split prune the other and never recompute the text rules.
     """
     path = folder or f"{new_workspace(spark, 'prepared_corpus')}/prepared"
-    train = prepare_corpus(read_table(spark, tables, "train_posts", spread_rows=True), "train")
-    test = prepare_corpus(read_table(spark, tables, "test_posts", spread_rows=True), "test")
+    raw = labelled or [read_table(spark, tables, f"{s}_posts", spread_rows=True) for s in ("train", "test")]
+    train, test = (prepare_corpus(rows, split) for rows, split in zip(raw, ("train", "test")))
     train.unionByName(test).write.mode("overwrite").partitionBy("split").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("split", *[c for c in stored.columns if c != "split"])
@@ -36,7 +41,8 @@ def prepare_labelled_corpus(spark: SparkSession, tables: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, tables: str) -> DataFrame:
     """Per split: rows, positives, negatives and the majority-class rate."""
-    return balance_of(prepared_corpus(spark, tables))
+    splits = [prepare_corpus(read_table(spark, tables, f"{s}_posts"), s) for s in ("train", "test")]
+    return balance_of(splits[0].unionByName(splits[1]))
 
 
 def corpus_vocabulary(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +9,18 @@ from pyspark.sql import functions as F
 from forumpulse.functions.text import clean_text, tokenize
 from forumpulse.operators.embedding import embed
 from forumpulse.operators.messages import prepare_posts
-from forumpulse.operators.models import fit_model, load_model, save_model, score
+from forumpulse.operators.models import load_model, score
 from forumpulse.operators.selection import NoServingModel, current_winner, run_winners
 from forumpulse.operators.submissions import merge_latest
-from forumpulse.plans.corpus import prepared_corpus, split_of
 from forumpulse.plans.monitoring import first_seen
 from forumpulse.sources.snapshots import latest_snapshot, write_snapshot
 from forumpulse.sources.storage import fingerprint, path_exists
-from forumpulse.sources.tables import new_workspace, read_table, shared_dir, table_path
-
-log = logging.getLogger(__name__)
-
+from forumpulse.sources.tables import default_leaderboard, new_workspace, read_table, table_path
 
 def _evaluations(spark: SparkSession, tables: str, leaderboard: str | None) -> DataFrame:
-    if leaderboard is not None:
+    """The named leaderboard, else that of earlier offline runs, else the recorded evaluations."""
+    leaderboard = leaderboard or default_leaderboard(spark)
+    if path_exists(spark, leaderboard):
         return spark.read.parquet(leaderboard)
     return read_table(spark, tables, "model_evaluations")
 
@@ -40,35 +35,19 @@ def serve_current_model(spark: SparkSession, tables: str) -> DataFrame:
     return current_winner(read_table(spark, tables, "model_evaluations"))
 
 
-def serving_model(
-    spark: SparkSession, tables: str, leaderboard: str | None = None, model_root: str | None = None
-) -> tuple[PipelineModel, Row]:
+def serving_model(spark: SparkSession, tables: str, leaderboard: str | None = None) -> tuple[PipelineModel, Row]:
     """Load the serving model once, with its leaderboard row.
 
-    When the folder the leaderboard names cannot be reached (a history
-    copied without its model folders, say), the named candidate is refitted
-    on the prepared training corpus with the offline settings and saved
-    under ``model_root``, by default a folder in the shared folder keyed by
-    the labelled tables' files, the run and the model, so later jobs load
-    it instead of refitting, and changed training data refits it.
-    Raises ``NoServingModel`` when no run has a winner.
+    By default it is the winner of the latest offline run. Raises
+    ``NoServingModel`` when no run has a winner, or when the winner's folder
+    can't be reached: no other model takes its place.
     """
-    rows = current_winner(_evaluations(spark, tables, leaderboard)).collect()
-    if not rows:
+    winner = current_winner(_evaluations(spark, tables, leaderboard)).first()
+    if winner is None:
         raise NoServingModel("no recorded run has a candidate scoring above 0; nothing to serve")
-    winner = rows[0]
-    if winner.model_path and path_exists(spark, winner.model_path):
-        return load_model(winner.model_path), winner
-    inputs = [table_path(tables, t) for t in ("train_posts", "test_posts")]
-    key = hashlib.sha1(f"{fingerprint(spark, inputs)}|{winner.run_id}|{winner.model}".encode()).hexdigest()[:16]
-    root = model_root or f"{shared_dir(spark)}/forumpulse/serving_models/{key}"
-    path = f"{root}/run={winner.run_id}/{winner.model}"
-    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return load_model(path), winner
-    log.warning("model folder %s is missing; refitting %s from the labelled corpus", winner.model_path, winner.model)
-    train = split_of(prepared_corpus(spark, tables, f"{root}/prepared"), "train")
-    save_model(fit_model(winner.model, train), path)
-    return load_model(path), winner
+    if not winner.model_path or not path_exists(spark, winner.model_path):
+        raise NoServingModel(f"the model folder of run {winner.run_id}, {winner.model_path}, is missing")
+    return load_model(winner.model_path), winner
 
 
 def detections(model: PipelineModel, messages: DataFrame) -> DataFrame:
@@ -86,9 +65,9 @@ def detections(model: PipelineModel, messages: DataFrame) -> DataFrame:
     )
 
 
-def backfill_detections(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def backfill_detections(spark: SparkSession, tables: str, output: str | None = None, leaderboard: str | None = None) -> DataFrame:
     """Rescore the whole crawl topic with the serving model and store the predictions."""
-    model, _ = serving_model(spark, tables)
+    model, _ = serving_model(spark, tables, leaderboard)
     path = output or f"{new_workspace(spark, 'backfill_detections')}/detections"
     detections(model, read_table(spark, tables, "crawl_messages", spread_rows=True)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -98,18 +77,25 @@ def latest_submissions(spark: SparkSession, tables: str, table: str | None = Non
     """Upsert landed submissions into a current table: one row per id, latest fetch wins.
 
     ``table`` is a snapshot table (see ``sources.snapshots``): the merge
-    reads its newest snapshot, if any, and adds the next one.
+    reads its newest snapshot, if any, and adds the next one. Snapshots name
+    the landings they hold, so a retried run with the same files adds nothing.
     """
     root = table or f"{new_workspace(spark, 'latest_submissions')}/current"
-    current_path = latest_snapshot(spark, root)
-    current = spark.read.parquet(current_path) if current_path else None
-    merged = merge_latest(read_table(spark, tables, "submissions"), current)
-    return spark.read.parquet(write_snapshot(merged, root))
-
-
-def score_landed_submissions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    path = latest_snapshot(spark, root)
+    current = spark.read.parquet(path) if path else None
+    landing = fingerprint(spark, [table_path(tables, "submissions")])
+    row = current.select("landings").first() if current else None
+    held = row["landings"] if row else []
+    if landing not in held:
+        merged = merge_latest(read_table(spark, tables, "submissions"), current)
+        names = F.array(*[F.lit(x) for x in [*held, landing]])
+        path = write_snapshot(merged.withColumn("landings", names), root)
+    return spark.read.parquet(path).drop("landings")
+
+
+def score_landed_submissions(spark: SparkSession, tables: str, output: str | None = None, leaderboard: str | None = None) -> DataFrame:
     """Score the latest version of every landed submission with the serving model."""
-    model, _ = serving_model(spark, tables)
+    model, _ = serving_model(spark, tables, leaderboard)
     current = merge_latest(read_table(spark, tables, "submissions")).where(F.col("selftext").isNotNull())
     prepared = current.select("id", "subreddit", clean_text("selftext").alias("clean_text")).withColumn(
         "words", tokenize("clean_text", lower_first=False)

@@ -9,16 +9,19 @@ leaderboard row per candidate with the winner marked.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumpulse.operators.models import (
     CANDIDATES,
+    Candidate,
     cached_training_set,
     fit_two_stage,
     fit_word_vectors,
@@ -32,7 +35,7 @@ from forumpulse.operators.models import (
 from forumpulse.operators.selection import NoServingModel, accuracy, mark_winners
 from forumpulse.plans.corpus import prepared_corpus, split_of
 from forumpulse.sources.storage import path_exists
-from forumpulse.sources.tables import new_workspace, read_table
+from forumpulse.sources.tables import default_leaderboard, new_workspace, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +55,12 @@ class PreparedRun:
     word_vectors_path: str
 
 
-def start_run(spark: SparkSession, tables: str, folder: str | None = None, **word_vector_overrides) -> PreparedRun:
+def start_run(
+    spark: SparkSession, tables: str, folder: str | None = None, labelled: tuple[DataFrame, DataFrame] | None = None, **word_vector_overrides
+) -> PreparedRun:
     """Prepare and store both corpora, fit word vectors on the training rows and save them."""
     folder = folder or new_workspace(spark, "training")
-    prepared = prepared_corpus(spark, tables, f"{folder}/prepared")
+    prepared = prepared_corpus(spark, tables, f"{folder}/prepared", labelled)
     train, test = split_of(prepared, "train"), split_of(prepared, "test")
     w2v = fit_word_vectors(train, **word_vector_overrides)
     path = save_model(w2v, f"{folder}/word_vectors")
@@ -123,7 +128,9 @@ def train_decision_tree(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _next_run_id(spark: SparkSession, tables: str, leaderboard: str) -> int:
-    ids = read_table(spark, tables, "model_evaluations").select("run_id")
+    ids = spark.createDataFrame([], "run_id long")
+    if path_exists(spark, table_path(tables, "model_evaluations")):
+        ids = read_table(spark, tables, "model_evaluations").select("run_id")
     if path_exists(spark, leaderboard):
         ids = ids.unionByName(spark.read.parquet(leaderboard).select("run_id"))
     latest = ids.agg(F.max("run_id")).first()[0]
@@ -137,28 +144,34 @@ def train_and_select_model(
     leaderboard: str | None = None,
     folder: str | None = None,
     parallelism: int = len(CANDIDATES),
+    candidates: Sequence[Candidate] = CANDIDATES,
+    labelled: tuple[DataFrame, DataFrame] | None = None,
+    **word_vector_overrides,
 ) -> DataFrame:
-    """The offline run: fit and evaluate the five candidates and mark the winner.
+    """The offline run: fit and evaluate the candidates and mark the winner.
 
-    Appends one leaderboard row per candidate that fitted to ``leaderboard``
+    ``candidates`` may hold any MLlib classifiers, ``labelled`` training and
+    test rows of your own (``text`` and ``label`` are enough), and further
+    settings go to the word vectors. Appends one leaderboard row per candidate
+    that fitted to ``leaderboard``, by default the one that serving jobs read,
     and returns the run's rows. Raises ``NoServingModel`` after recording
     the rows when no candidate scores above 0.
     """
-    run = start_run(spark, tables, folder)
-    leaderboard = leaderboard or f"{run.folder}/leaderboard"
+    run = start_run(spark, tables, folder, labelled, **word_vector_overrides)
+    leaderboard = leaderboard or default_leaderboard(spark)
     run_id = run_id if run_id is not None else _next_run_id(spark, tables, leaderboard)
-    test = run.test.select("label", "words").persist(StorageLevel.MEMORY_AND_DISK)
+    test = training_features(run.word_vectors, run.test).persist(StorageLevel.MEMORY_AND_DISK)
     scored = []
     fitted = []
     with cached_training_set(training_features(run.word_vectors, run.train)) as features:
         # The candidates are independent; fitting them from a thread pool lets
         # their (often small) jobs run side by side on the cluster.
         def fit_and_save(cand):
-            model = fit_two_stage(cand.name, run.word_vectors, features)
+            model = PipelineModel(stages=[run.word_vectors, cand.make().fit(features)])
             return model, save_model(model, f"{run.folder}/models/run={run_id}/{cand.name}")
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            futures = [(cand, pool.submit(fit_and_save, cand)) for cand in CANDIDATES]
+            futures = [(cand, pool.submit(fit_and_save, cand)) for cand in candidates]
             for cand, future in futures:
                 try:
                     fitted.append((cand, *future.result()))
@@ -166,7 +179,7 @@ def train_and_select_model(
                     log.exception("candidate %s failed to fit; it gets no leaderboard row", cand.name)
     for cand, model, path in fitted:
         scored.append(
-            score(model, test).select(
+            score(PipelineModel(stages=model.stages[1:]), test).select(
                 F.lit(cand.name).alias("model"),
                 F.lit(cand.order).alias("candidate_order"),
                 F.lit(path).alias("model_path"),

@@ -22,6 +22,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the folders directly under ``path`` whose writing job has finished."""
+    fs, hpath = _fs_and_path(spark, f"{path}/*/_SUCCESS")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(hpath) or ())
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if it is missing)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -69,6 +69,11 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def default_leaderboard(spark: SparkSession) -> str:
+    """Where offline runs record their candidates, and where serving jobs look for the winner."""
+    return f"{shared_dir(spark)}/forumpulse/leaderboard"
+
+
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/forumpulse/{job}/{uuid.uuid4().hex}"

@@ -24,6 +24,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from forumpulse.sources.storage import is_file
+
 MESSAGE_SCHEMA = StructType(
     [
         StructField("key", BinaryType()),
@@ -61,14 +63,6 @@ class Topic:
         return Topic("kafka", topic, opts)
 
 
-def _file_location(path: str) -> tuple[str, str | None]:
-    """Folder to read and an optional file-name filter for a single file."""
-    if path.endswith(".parquet") and not path.endswith("/"):
-        folder, name = os.path.split(path)
-        return folder or ".", name
-    return path, None
-
-
 def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """The whole topic history as a batch DataFrame of message columns."""
     if topic.kind == "kafka":
@@ -101,13 +95,15 @@ def stream_topic(spark: SparkSession, topic: Topic, max_files_per_trigger: int |
             .option("failOnDataLoss", "false")
             .load()
         )
-    folder, name = _file_location(topic.path)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**topic.options)
-    if name is not None:
+    # Files count however old they are; Spark would skip those far older than the newest.
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d").options(**topic.options)
+    folder = topic.path
+    if is_file(spark, folder):  # a stream reads folders, so a single file is picked by its name
+        folder, name = os.path.split(folder)
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(folder or ".")
 
 
 def as_messages(values: DataFrame, value_col: str = "value") -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forumpulse.functions.messages import decode_detection, encode_json
+from forumpulse.functions.messages import encode_json
 from forumpulse.operators import stats
 from forumpulse.operators.arrivals import first_arrivals
-from forumpulse.operators.messages import decode_posts, prepare_posts
+from forumpulse.operators.messages import DETECTION_FIELDS, decode_detections, decode_posts, prepare_posts
 from forumpulse.plans.serving import detections, serving_model
 from forumpulse.sources.tables import new_workspace, table_path
 from forumpulse.sources.topics import (
@@ -80,16 +80,13 @@ def start_detection(
 
 def read_predictions(spark: SparkSession, sink: Topic) -> DataFrame:
     """Prediction messages of a topic decoded to their five fields."""
-    det = decode_detection("value")
-    return read_topic(spark, sink).select(
-        *[det[f].alias(f) for f in ("label_pred", "community", "post_id", "text", "social_timestamp")]
-    )
+    return decode_detections(read_topic(spark, sink)).select(*DETECTION_FIELDS)
 
 
-def detect_crawl_stream(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+def detect_crawl_stream(spark: SparkSession, tables: str, folder: str | None = None, leaderboard: str | None = None) -> DataFrame:
     """Run online detection over the whole crawl topic and return the predictions."""
     folder = folder or new_workspace(spark, "detect_crawl_stream")
-    model, _ = serving_model(spark, tables)
+    model, _ = serving_model(spark, tables, leaderboard)
     sink = Topic.files(f"{folder}/detections")
     query = start_detection(spark, model, _crawl_topic(tables), sink, f"{folder}/checkpoint", TO_END)
     run_to_end(query)

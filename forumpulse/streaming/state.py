@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from forumpulse.sources.snapshots import latest_snapshot, write_snapshot
-from forumpulse.sources.storage import path_exists
+from forumpulse.sources.storage import finished_folders
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,47 +58,48 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("batch_id", LongType())])
 
 
-def current_state(spark: SparkSession, output: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key: compacted snapshot plus newer batch folders."""
+def _batches(spark: SparkSession, output: str) -> dict[int, str]:
+    """Completely written batch folders by batch id; one that is still being written is left out."""
+    return {int(path.rpartition("=")[2]): path for path in finished_folders(spark, f"{output}/updates")}
+
+
+def _state(
+    spark: SparkSession, output: str, schema: StructType, keys: Sequence[str]
+) -> tuple[DataFrame, int | None]:
+    """The latest row of every key, and the newest batch it covers (None before the first)."""
     snapshot = latest_snapshot(spark, f"{output}/compacted")
     parts = []
-    through = -1
+    through = None
     if snapshot is not None:
         compacted = spark.read.schema(_with_batch(schema)).parquet(snapshot)
         through = compacted.agg(F.max("batch_id")).first()[0]
-        through = -1 if through is None else through
         parts.append(compacted)
-    updates = f"{output}/updates"
-    if path_exists(spark, updates):
-        newer = spark.read.schema(_with_batch(schema)).parquet(updates).where(F.col("batch_id") > through)
-        parts.append(newer)
+    newer = {k: path for k, path in _batches(spark, output).items() if through is None or k > through}
+    if newer:
+        reader = spark.read.schema(_with_batch(schema)).option("basePath", f"{output}/updates")
+        parts.append(reader.parquet(*newer.values()))
     if not parts:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema), None
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("s"))
-    return latest.select(*keys, *[F.col(f"s.{v}").alias(v) for v in values])
+    return latest.select(*keys, *[F.col(f"s.{v}").alias(v) for v in values]), max(newer, default=through)
+
+
+def current_state(spark: SparkSession, output: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key: compacted snapshot plus newer, finished batch folders."""
+    return _state(spark, output, schema, keys)[0]
 
 
 def compact(spark: SparkSession, output: str, schema: StructType, keys: Sequence[str]) -> str:
     """Fold the current state into a new compacted snapshot; return its path.
 
-    The snapshot records the newest batch it covers, so readers skip older
-    batch folders. Nothing is deleted; removing folders the snapshot covers
-    is left to retention.
+    The snapshot records the newest finished batch it covers, so readers skip
+    older batch folders and a batch still being written counts once it is
+    finished. Nothing is deleted; removing folders the snapshot covers is
+    left to retention.
     """
-    snapshot = latest_snapshot(spark, f"{output}/compacted")
-    through_rows = []
-    if snapshot is not None:
-        through_rows.append(spark.read.schema(_with_batch(schema)).parquet(snapshot).select("batch_id"))
-    if path_exists(spark, f"{output}/updates"):
-        through_rows.append(spark.read.schema(_with_batch(schema)).parquet(f"{output}/updates").select("batch_id"))
-    through = None
-    for df in through_rows:
-        m = df.agg(F.max("batch_id")).first()[0]
-        through = m if through is None or (m is not None and m > through) else through
-    state = current_state(spark, output, schema, keys).withColumn("batch_id", F.lit(through).cast("long"))
-    return write_snapshot(state, f"{output}/compacted")
-
+    state, through = _state(spark, output, schema, keys)
+    return write_snapshot(state.withColumn("batch_id", F.lit(through).cast("long")), f"{output}/compacted")

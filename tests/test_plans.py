@@ -26,7 +26,7 @@ def test_no_python_evaluation(spark, small_tables, job):
 def test_stateless_preparation_does_not_shuffle(spark, small_tables):
     plan = plan_of(prepare_posts(read_table(spark, small_tables, "crawl_messages")))
     assert "Exchange" not in plan
-    assert plan.count("json_tuple") == 1
+    assert plan.count("parse_json") + plan.count("parseJson") == 1
 
 
 def test_first_arrivals_aggregate_before_the_shuffle(spark, small_tables):

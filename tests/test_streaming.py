@@ -1,5 +1,6 @@
 """Streams over a topic split into several files: equal to batch, across restarts."""
 
+import os
 import datetime as dt
 from collections import Counter
 import json
@@ -144,3 +145,25 @@ def test_public_running_feed_stats_survive_restart_and_compaction(spark, topic_f
     assert _sorted(jobs.read_running_feed_stats(spark, out)) == _sorted(batch)
     jobs.compact_feed_state(spark, out)
     assert _sorted(jobs.read_running_feed_stats(spark, out)) == _sorted(batch)
+
+
+def test_streams_read_folders_and_old_files(spark, small_tables, scratch):
+    messages = spark.read.parquet(f"{small_tables}/crawl_messages.parquet")
+    folder = f"{scratch}/tables/crawl_messages.parquet"
+    messages.repartition(3).write.parquet(folder)
+    old = sorted(name for name in os.listdir(folder) if name.endswith(".parquet"))[0]
+    os.utime(f"{folder}/{old}", (1e9, 1e9))
+    for job in (jobs.mirror_crawl_topic, jobs.prepare_crawl_stream):
+        assert job(spark, f"{scratch}/tables").count() == job(spark, small_tables).count() > 0
+
+
+def test_compaction_leaves_an_unfinished_batch_for_later(spark, scratch):
+    schema = spark.range(0).selectExpr("id", "id as n").schema
+    for batch, n in ((0, 1), (1, 2)):
+        spark.range(4).selectExpr("id", f"cast({n} as bigint) as n").write.parquet(f"{scratch}/updates/batch_id={batch}")
+    done = f"{scratch}/updates/batch_id=1/_SUCCESS"
+    os.rename(done, f"{scratch}/marker")  # as if the second batch were still being written
+    compact(spark, scratch, schema, ["id"])
+    assert {r["n"] for r in current_state(spark, scratch, schema, ["id"]).collect()} == {1}
+    os.rename(f"{scratch}/marker", done)
+    assert {r["n"] for r in current_state(spark, scratch, schema, ["id"]).collect()} == {2}
