@@ -25,7 +25,7 @@ from forumpulse.llm.word_hashes import U64, Words, _byte_values, mix, words
 from forumpulse.sources.tables import read_table
 
 SAMPLE_TEXTS = 3000
-SAMPLE_BYTES = 4096
+SAMPLE_CHARS = 8_000_000
 WINDOW = 32
 _WORD_BITS, _GRAM_BITS = 20, 18
 
@@ -212,21 +212,27 @@ def train(texts: list[str], toxic: np.ndarray, hidden: int = 6, steps: int = 200
     return model
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS) -> ToxicityModel:
-    """Fit a model on up to ``sample`` labelled texts of ``docs``, half of them toxic if there are as many.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> ToxicityModel:
+    """Fit a model on about ``sample`` labelled texts of ``docs``, half of them toxic if there are as many.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null, which is left out).
-    Each sampled text counts with its first ``SAMPLE_BYTES`` characters, which
-    bounds the memory of the one task that trains. The sample is the same in every run.
+    Texts are learned from as a whole. Together they have at most ``chars``
+    characters, which bounds the memory of the one task that trains; texts that
+    don't fit any more are left out. The sample is the same in every run.
     """
     rows = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     chosen = [rows.where(f"toxic = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for k in (0, 1)]
-    texts = docs.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_BYTES).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = [F.xxhash64("doc_id"), "doc_id", "text", "toxic"]
     rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic", "doc_id").orderBy(*order).limit(2 * sample)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [(text, label) for b in batches for text, label in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+        got, left = [], chars
+        for batch in batches:
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if len(text) <= left:
+                    got.append((text, label))
+                    left -= len(text)
         model = train([text for text, _ in got], np.array([label for _, label in got], np.int64))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
 
