@@ -51,7 +51,9 @@ def gram_set(text):
     return frozenset(tuple(some[i : i + 5]) for i in range(max(1, len(some) - 4))) if some else frozenset()
 
 
-def test_similar_documents_equal_brute_force(spark, docs):
+@pytest.mark.parametrize("block", [ngram_join.BLOCK_GRAMS, 60])
+def test_similar_documents_equal_brute_force(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", block)  # small blocks split every cluster
     rows = docs.collect()
     sets = [gram_set(r["text"]) for r in rows]
     root = list(range(len(rows)))
