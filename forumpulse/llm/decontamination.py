@@ -1,10 +1,10 @@
 """Finds passages of benchmark items in training documents, edited copies included.
 
-1. All documents are searched for the word n-grams of the items, and each
-   n-gram's document count is summed.
-2. The rarer half of each item's n-grams are its seeds. Wherever a document
-   holds a seed, Smith-Waterman alignment compares the words around it with the
-   item's words.
+1. All documents are searched for the word pairs of the items, and each pair's
+   document count is summed.
+2. The rarer pairs of each item are its seeds, so many that no copy similar
+   enough can lack them all. Wherever a document holds a seed, Smith-Waterman
+   alignment compares the words around it with the item's words.
 
 Items travel to the executors in blocks of bounded size, one pass over the
 documents for each block. Documents are never shuffled.
@@ -61,10 +61,20 @@ def _mark(seeds: np.ndarray) -> np.ndarray:
     return marked
 
 
-def _items(ids: list, texts: list, size: int) -> Items:
+def _run_length(size: int, least: float) -> int:
+    """Words in a seed: two, or one where a single word of an item can be match enough."""
+    return 2 if least * size > 1 else 1
+
+
+def _fewest(lengths: np.ndarray, least: float) -> np.ndarray:
+    """By how many words the matches of an accepted copy exceed its edits, at the least."""
+    return np.ceil(least * lengths - 1e-9).astype(np.int64)
+
+
+def _items(ids: list, texts: list, size: int, run: int) -> Items:
     column = pa.array(texts, pa.string())
-    hashes = [h[a:b] for run in words(column) for h in [run.hashes()] for a, b in zip(run.bounds, run.bounds[1:])]
-    found = [grams(h, size) for h in hashes]
+    hashes = [h[a:b] for part in words(column) for h in [part.hashes()] for a, b in zip(part.bounds, part.bounds[1:])]
+    found = [grams(h if len(h) >= size else h[:0], run) for h in hashes]
     owner = np.repeat(np.arange(len(found)), list(map(len, found)))
     offset = np.concatenate([np.arange(len(f)) for f in found] + [np.zeros(0, np.int64)])
     found = np.concatenate(found + [np.zeros(0, U64)])
@@ -116,23 +126,23 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
-def _matches(items: Items, column: pa.Array, size: int, least: float) -> Iterator[tuple[int, int, float, int, int]]:
+def _matches(items: Items, column: pa.Array, run: int, least: float) -> Iterator[tuple[int, int, float, int, int]]:
     """(text, item, similarity, first word, end word) for the best passage of each item in each text."""
-    for hashes, found, bounds, first in _runs(column, size):
+    lengths = np.array(list(map(len, items.words)))
+    shift = np.maximum(np.maximum(lengths // 2, lengths - _fewest(lengths, least)), 1)  # edits move a seed no further
+    for hashes, found, bounds, first in _runs(column, run):
         at, seed = items.hits(found)
         if not len(at):
             continue
         owner = items.owner[seed]
-        lengths = np.array(list(map(len, items.words)))[owner]
         text = np.searchsorted(bounds, at, "right") - 1
-        half = np.maximum(lengths // 2, 1)
-        place = (at - items.offset[seed] - bounds[text]) // half  # seeds of one copy agree on where it begins
+        place = (at - items.offset[seed] - bounds[text]) // shift[owner]  # seeds of one copy agree on where it begins
         tried = np.unique(np.stack([text, owner, place], 1), axis=0)
-        tried = tried[np.argsort(np.array(list(map(len, items.words)))[tried[:, 1]], kind="stable")]
+        tried = tried[np.argsort(lengths[tried[:, 1]], kind="stable")]
         best: dict = {}
         for some in np.array_split(tried, -(-len(tried) // 256)):
             wanted = [items.words[k] for k in some[:, 1]]
-            h = np.array([max(len(w) // 2, 1) for w in wanted])
+            h = shift[some[:, 1]]
             a = np.maximum(bounds[some[:, 0]] + (some[:, 2] - 1) * h, bounds[some[:, 0]])
             b = np.minimum(a + 5 * h + 2, bounds[some[:, 0] + 1])
             passages = [hashes[x:y] for x, y in zip(a, b)]
@@ -146,18 +156,26 @@ def _matches(items: Items, column: pa.Array, size: int, least: float) -> Iterato
         yield from ((*key, float(hit[0]), hit[1], hit[2]) for key, hit in sorted(best.items()))
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame, size: int) -> Iterator:
-    """Seeds of one block of items after the other, ready for the executors."""
+def _blocks(docs: DataFrame, benchmark: DataFrame, size: int, least: float) -> Iterator:
+    """Seeds of one block of items after the other, ready for the executors.
+
+    An accepted copy of an item of ``n`` words has ``e`` edits and at least
+    ``e + f`` matching words (``f`` from ``_fewest``). The edits part them into
+    at most ``e + 1`` runs, so ``f - 1`` or more of the item's ``n - 1`` pairs
+    survive, and any ``n - f + 1`` pairs include one of those. Pairs that no
+    document holds may be among the seeds: the rest still suffice.
+    """
+    run = _run_length(size, least)
     benchmark = benchmark.select("item_id", "text").where("text is not null").distinct()
     n = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = n // BLOCK_CHARS + 1
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        items = _items([r["item_id"] for r in rows], [r["text"] for r in rows], size)
+        items = _items([r["item_id"] for r in rows], [r["text"] for r in rows], size, run)
         if not len(items.seeds):
             continue
         context = docs.sparkSession.sparkContext
-        counted = docs.select("text").mapInArrow(_count(context.broadcast(items), size), "seed long, n long")
+        counted = docs.select("text").mapInArrow(_count(context.broadcast(items), run), "seed long, n long")
         seen = np.zeros(len(items.seeds), np.int64)
         for row in counted.groupBy("seed").agg(F.sum("n").alias("n")).collect():  # at most one row a seed
             seen[row["seed"]] = row["n"]
@@ -165,7 +183,8 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, size: int) -> Iterator:
         owner = items.owner[order]
         rank = np.arange(len(order)) - np.searchsorted(owner, owner)
         kept = np.empty(len(order), bool)
-        kept[order] = rank < np.maximum(8, np.bincount(owner)[owner] / 2)
+        lengths = np.array(list(map(len, items.words)))
+        kept[order] = rank < (lengths - _fewest(lengths, least) + 1)[owner]
         yield context.broadcast(items.keep(kept))
 
 
@@ -178,12 +197,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 3, lea
     with A-Z lower-cased. Null texts, and items of fewer than ``size`` words,
     match nothing. Repeated documents keep their own rows; repeated items count once.
     """
+    run = _run_length(size, least)
     names = "doc_id long, item_id long, similarity double, first_word long, end_word long"
 
     def find(items) -> Callable:
         def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = list(_matches(items.value, batch.column(1), size, least))
+                found = list(_matches(items.value, batch.column(1), run, least))
                 ids = [batch.column(0)[t].as_py() for t, *_ in found]
                 columns = [ids, [items.value.ids[i] for _, i, *_ in found], *([f[k] for f in found] for k in (2, 3, 4))]
                 types = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
@@ -192,25 +212,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 3, lea
         return matches
 
     found = docs.sparkSession.createDataFrame([], names)
-    for items in _blocks(docs, benchmark, size):
+    for items in _blocks(docs, benchmark, size, least):
         found = found.union(docs.select("doc_id", "text").mapInArrow(find(items), names))
     return found
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 3, least: float = 0.5) -> DataFrame:
     """``docs`` without the rows that ``find_contamination`` reports, all columns kept."""
-    schema, place = docs.schema, docs.columns.index("text")
+    schema, place, run = docs.schema, docs.columns.index("text"), _run_length(size, least)
 
     def drop(items) -> Callable:
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 kept = np.ones(batch.num_rows, bool)
-                kept[[t for t, *_ in _matches(items.value, batch.column(place), size, least)]] = False
+                kept[[t for t, *_ in _matches(items.value, batch.column(place), run, least)]] = False
                 yield batch.filter(pa.array(kept))
 
         return clean
 
-    for items in list(_blocks(docs, benchmark, size)):
+    for items in list(_blocks(docs, benchmark, size, least)):
         docs = docs.mapInArrow(drop(items), schema)
     return docs
 

@@ -123,6 +123,34 @@ def test_contaminated_documents_are_found_and_clean_ones_stay(spark, docs):
     assert kept.columns == docs.columns and kept.count() == all_docs.count() - 2
 
 
+def best_alignment(item, text):
+    """Plain Smith-Waterman over words: the best local score as a share of the item's own."""
+    last, best = [0] * (len(text) + 1), 0
+    for a in item:
+        now = [0]
+        for j, b in enumerate(text):
+            now.append(max(0, last[j] + (2 if a == b else -2), last[j + 1] - 2, now[j] - 2))
+        last, best = now, max(best, *now)
+    return best / (2 * len(item))
+
+
+@pytest.mark.parametrize("least", [0.5, 0.3])
+def test_edited_copies_equal_plain_alignment(spark, least):
+    rng = random.Random(5)
+    items = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in (3, 8, 15, 24, 37, 59)]
+    copies = []
+    for item in items:
+        for k in range(2, 8):  # every k-th word changed, dropped, or followed by a new one
+            copies.append([f"new{i}" if i % k == k - 1 else w for i, w in enumerate(item)])
+            copies.append([w for i, w in enumerate(item) if i % k != k - 1])
+            copies.append([v for i, w in enumerate(item) for v in ([w, f"new{i}"] if i % k == k - 1 else [w])])
+    docs = [[f"p{rng.randrange(99)}" for _ in range(rng.randrange(80))] + c + ["q"] * rng.randrange(80) for c in copies]
+    want = {(d, i): s for d, text in enumerate(docs) for i, item in enumerate(items) if (s := best_alignment(item, text)) >= least}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_contamination(table(spark, [(d, " ".join(w)) for d, w in enumerate(docs)]), benchmark, least=least)
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found.collect()} == pytest.approx(want)
+
+
 def test_mix_comes_near_its_targets(spark):
     values = [(i, " ".join(["w"] * (i % 40)), None if i % 7 == 0 else "s" + "aaab"[i % 4]) for i in range(3000)]
     docs = spark.createDataFrame(values, "doc_id long, text string, source string")
