@@ -78,6 +78,13 @@ def test_similar_documents_equal_brute_force(spark, docs, monkeypatch, block):
     assert kept.count() == len({top(i) for i in range(len(rows)) if sets[i]}) + sum(not s for s in sets)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(12)) for x in "abc")
+    rows = [(1, a), (1, b), (2, a), (2, c), (3, b), (3, ""), (3, None), (4, c), (4, c), (5, a), (5, a)]
+    kept = ngram_join.keep_one_of_each_group(table(spark, rows))
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(1, a), (1, b), (2, c), (3, ""), (3, None)], key=str)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_join_of_sets_equals_brute_force(seed):
     rng = np.random.default_rng(seed)
