@@ -22,13 +22,20 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordin
 
 # Runs of characters that numbers and dates are made of; only these are looked at closely.
 _RUN = re.compile(r"[+\d][\d ().:/-]{5,}\d")
+# Phone numbers: with a country code; 555-867-5309 and the like; and with a leading 0, as in 020 7946 0958.
+# The last two need separators, since plain digits can be anything.
+_ABROAD = r"\+\d{1,3} ?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+\d(?:[ ()/-]{0,2}\d){7,14}|\+(?=(?:\.?\d){9,15}(?!\d))\d{1,3}(?:\.\d+){2,}"
+_TEN_DIGITS = r"(?:1[ .-]?)?\(?\d{3}(?:\) ?|[ .-])\d{3}[ .-]\d{4}"
+_TRUNK = r"(?=\d{2,5}[ )./-])(?!\d\d[./-]\d\d[./-]\d\d(?:\d\d)?(?![\d./-]))0(?:[ )./-]{0,2}\d){8,10}"
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _NUMBER = re.compile(
-    r"(?<![\w.+-])(?:(?P<phone>\+\d{1,3} ?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})"
-    r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
+    r"(?<![\w.+-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
     r"|(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})"
+    rf"|(?P<phone>{_ABROAD}|{_TEN_DIGITS}|{_TRUNK})"
     r"|(?P<card>\d(?:[ -]?\d){12,18}))(?![\w-]|\.\d)"
 )
+_GOES_ON, _DIGITS = re.compile(r"[\w-]|\.\d"), re.compile(r"\d+")
 _EMAIL = re.compile(r"(?<![\w.+-])(?P<email>[A-Za-z0-9._%+-]{1,64})@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 
 
@@ -58,6 +65,10 @@ def _check_digit(digits: str) -> int:
     return -sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _is_card(digits: str) -> bool:
+    return len(digits) >= 13 and digits[0] != "0" and _check_digit(digits[:-1]) == int(digits[-1])
+
+
 def _refill(text: str, digits: str) -> str:
     """``text`` with its digits replaced one by one."""
     new = iter(digits)
@@ -68,14 +79,15 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     """What stands for ``text``, or None if it isn't a valid value of its kind."""
     digits = re.sub(r"\D", "", text)
     if kind == "card":
-        if digits[0] == "0" or _check_digit(digits[:-1]) != int(digits[-1]):
+        if not _is_card(digits):
             return None
         low = 10 ** (len(digits) - 2)
         body = str(low + permute(int(digits[:-1]) - low, 9 * low, key, kind, back))
         return _refill(text, body + str(_check_digit(body)))
-    if kind == "phone":  # the country stays
-        own = digits[-10:]
-        return _refill(text, digits[:-10] + f"{permute(int(own), 10**10, key, kind, back):010}")
+    if kind == "phone":  # the country stays, and so does a leading 0 or 1 that isn't part of the number
+        kept = _COUNTRY.match(digits).end() if text[0] == "+" else len(digits) - 10 if re.fullmatch(_TEN_DIGITS, text) else 1
+        own = digits[kept:]
+        return _refill(text, digits[:kept] + f"{permute(int(own), 10 ** len(own), key, kind, back):0{len(own)}}")
     if kind == "ssn":
         return _refill(text, f"{permute(int(digits), 10**9, key, kind, back):09}")
     if kind == "ip":
@@ -108,31 +120,52 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
     return "".join(reversed(out))
 
 
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """Values of digits between ``start`` and ``end``, where a run of such characters lies.
+
+    A card number can have other numbers before or after it. The longest valid
+    one from each place counts.
+    """
+    while found := _NUMBER.search(text, start, end + 2):  # what follows the run tells whether a value ends there
+        kind, (a, b) = found.lastgroup, found.span(found.lastgroup)
+        if kind == "card":
+            ends = (e for e in range(b, a + 12, -1) if text[e - 1].isdigit() and not _GOES_ON.match(text, e))
+            b = next((e for e in ends if _is_card(re.sub(r"\D", "", text[a:e]))), None)
+            if b is None:
+                start = _DIGITS.match(text, a).end()
+                continue
+        yield a, b, kind
+        start = b
+
+
 def values(text: str) -> Iterator[tuple[int, int, str]]:
     """(start, end, kind) of whatever may be a personal value, in order."""
-    found = [m for run in _RUN.finditer(text) for m in _NUMBER.finditer(text, *run.span())]
-    found = [m for m in found if not re.match(r"[\w-]|\.\d", text[m.end() : m.end() + 2])]  # a run's end isn't the text's
+    found = [n for run in _RUN.finditer(text) for n in _numbers(text, *run.span())]
     if "@" in text:
-        found += _EMAIL.finditer(text)
+        found += [(*m.span("email"), "email") for m in _EMAIL.finditer(text)]
     at = 0
-    for start, end, kind in sorted((*m.span(m.lastgroup), m.lastgroup) for m in found):
+    for start, end, kind in sorted(found):
         if start >= at:
             yield start, end, kind
             at = end
 
 
-def replace_values(text: str, key: bytes, back: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
+def replace_values(text: str, key: bytes, back: bool = False, places: list[tuple[str, int, int]] | None = None) -> tuple[str, list[tuple[str, int, int]]]:
     """``text`` with its personal values replaced, and (kind, start, end) of each, which are the same before and after
-    unless an address in numbers changes its length."""
-    out, at, places, length = [], 0, [], 0
-    for start, end, kind in values(text):
+    unless an address in numbers changes its length.
+
+    To map pseudonyms ``back``, give the ``places`` that came with them: a new card number can by chance be valid
+    together with a number beside it. Without ``places``, values are searched for.
+    """
+    out, at, found, length = [], 0, [], 0
+    for start, end, kind in values(text) if places is None else [(a, b, kind) for kind, a, b in places]:
         new = pseudonym(kind, text[start:end], key, back)
         if new is not None:
             out += [text[at:start], new]
             length += start - at + len(new)
-            places.append((kind, length - len(new), length))
+            found.append((kind, length - len(new), length))
             at = end
-    return "".join([*out, text[at:]]), places
+    return "".join([*out, text[at:]]), found
 
 
 _FOUND = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
