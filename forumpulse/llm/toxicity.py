@@ -26,6 +26,7 @@ from forumpulse.sources.tables import read_table
 
 SAMPLE_TEXTS = 3000
 SAMPLE_CHARS = 8_000_000
+PASSAGE_CHARS = 1000
 WINDOW = 32
 _WORD_BITS, _GRAM_BITS = 20, 18
 
@@ -212,13 +213,29 @@ def train(texts: list[str], toxic: np.ndarray, hidden: int = 6, steps: int = 200
     return model
 
 
+def _passages(text: str, chars: int) -> str:
+    """At most ``chars`` characters of ``text``: passages spread evenly over the whole of it."""
+    n = max(1, chars // PASSAGE_CHARS)
+    each = max(0, chars // n - 1)
+    return "\n".join(text[a : a + each] for a in np.linspace(0, len(text) - each, n).astype(int))
+
+
+def _fit_in(texts: list[str], chars: int) -> list[str]:
+    """``texts`` with at most ``chars`` characters together; only the longest are cut, all to one length."""
+    lengths = np.sort(list(map(len, texts)))
+    share = (chars - np.cumsum(lengths) + lengths) // np.arange(len(lengths), 0, -1)  # if all from here on are cut
+    cut = np.flatnonzero(lengths > share)
+    return [_passages(t, int(share[cut[0]])) if len(t) > share[cut[0]] else t for t in texts] if len(cut) else texts
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> ToxicityModel:
     """Fit a model on about ``sample`` labelled texts of ``docs``, half of them toxic if there are as many.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0, 1 or null, which is left out).
-    Texts are learned from as a whole. Together they have at most ``chars``
-    characters, which bounds the memory of the one task that trains; texts that
-    don't fit any more are left out. The sample is the same in every run.
+    Texts are learned from as a whole while they have at most ``chars``
+    characters together, which bounds the memory of the one task that trains.
+    Beyond that, the longest are learned from in passages spread over the whole
+    text, and no text is left out. The sample is the same in every run.
     """
     rows = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     chosen = [rows.where(f"toxic = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for k in (0, 1)]
@@ -227,13 +244,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS,
     rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic", "doc_id").orderBy(*order).limit(2 * sample)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got, left = [], chars
+        texts, toxic, held = [], [], 0
         for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if len(text) <= left:
-                    got.append((text, label))
-                    left -= len(text)
-        model = train([text for text, _ in got], np.array([label for _, label in got], np.int64))
+            toxic += batch.column(1).to_pylist()
+            for text in batch.column(0):
+                texts.append(text.as_py())
+                held += len(texts[-1])
+                if held > 2 * chars:
+                    texts = _fit_in(texts, chars)
+                    held = sum(map(len, texts))
+        model = train(_fit_in(texts, chars), np.array(toxic, np.int64))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
 
     found = rows.coalesce(1).mapInArrow(fit, "model binary").first()
