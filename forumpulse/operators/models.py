@@ -41,9 +41,10 @@ WORD_VECTOR_SETTINGS = dict(
     maxIter=1,
     stepSize=0.025,
     maxSentenceLength=1000,
-    numPartitions=1,
     seed=SEED,
 )
+# A task learns from about so many words; fewer would make the tasks' vectors, which are averaged, worse.
+WORDS_PER_TASK = 1_000_000
 
 
 def word_vectors_estimator(input_col: str = "words", **overrides) -> Word2Vec:
@@ -56,9 +57,13 @@ def fit_word_vectors(train: DataFrame, input_col: str = "words", **overrides) ->
     """Fit word vectors on the token arrays of ``train`` (one sentence per row).
 
     MLlib keeps the vocabulary on the driver and trains ``numPartitions``
-    model shards. For large corpora raise ``minCount`` (bounds the
-    vocabulary) and ``numPartitions`` (spreads training over tasks).
+    model shards: by default as many as the number of words calls for, up to
+    the cluster's parallelism. For large corpora raise ``minCount``, which
+    bounds the vocabulary.
     """
+    if "numPartitions" not in overrides:
+        n = train.agg(F.sum(F.greatest(F.size(input_col), F.lit(0)))).first()[0] or 0
+        overrides["numPartitions"] = max(1, min(-(-n // WORDS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism))
     return word_vectors_estimator(input_col, **overrides).fit(train.select(input_col))
 
 

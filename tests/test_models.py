@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from forumpulse.operators import models
 from forumpulse.operators.embedding import embed
 from forumpulse.operators.models import (
     CANDIDATES,
@@ -109,3 +110,11 @@ def test_each_candidate_can_be_fitted_alone_with_overrides(spark, corpus):
     assert models.fit_logistic(feats, maxIter=5).getOrDefault("maxIter") == 5
     assert models.fit_random_forest(feats, numTrees=3).getNumTrees == 3
     assert models.fit_boosted_trees(feats, maxIter=3).getNumTrees == 3
+
+
+def test_word_vectors_of_more_words_train_in_more_tasks(spark, monkeypatch):
+    train = separable_corpus(spark, 20)  # 200 words
+    assert fit_word_vectors(train, vectorSize=5).getNumPartitions() == 1
+    monkeypatch.setattr(models, "WORDS_PER_TASK", 101)
+    assert fit_word_vectors(train, vectorSize=5).getNumPartitions() == 2
+    assert fit_word_vectors(train, vectorSize=5, numPartitions=3).getNumPartitions() == 3
