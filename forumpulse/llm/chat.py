@@ -67,13 +67,17 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns``, store them, and describe what can be read back.
 
     Returns conv_id, n_turns, turns_sha256 (role, line feed, text, line feed of
-    each turn), loss_chars and loss_sha256 (all text that is trained on), and
-    formatted_chars.
+    each turn), loss_chars and loss_sha256 (the replies of all its ``examples``),
+    and formatted_chars.
     """
     stored = written(format_conversations(turns), "conversations")
+    replies = examples(stored).groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("example", "reply"))).alias("replies"))
+    loss = replies.select(F.col("conv_id").alias("of"), F.array_join(F.transform("replies", lambda r: unescape(r.reply)), "").alias("loss"))
+    loss = loss.select("of", F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"))
     stored = stored.withColumn("pieces", F.split("formatted", r"<\|end\|>\n", -1))
     pieces = F.slice("pieces", 1, F.size("pieces") - 1)
     read = F.transform(pieces, lambda p: F.concat(F.url_decode(F.regexp_extract(p, r"^<\|([^|]*)\|>\n", 1)), F.lit("\n"), unescape(F.regexp_replace(p, r"^<\|[^|]*\|>\n", "")), F.lit("\n")))
-    loss = F.array_join(F.transform("replies", lambda r: unescape(F.substring("formatted", (r.start + 1).cast("int"), r.chars))), "")
-    rows = stored.select("conv_id", (F.size("pieces") - 1).cast("long").alias("n_turns"), F.array_join(read, "").alias("turns"), loss.alias("loss"), F.length("formatted").cast("long").alias("formatted_chars"))
-    return rows.select("conv_id", "n_turns", F.sha2("turns", 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+    rows = stored.select("conv_id", (F.size("pieces") - 1).cast("long").alias("n_turns"), F.sha2(F.array_join(read, ""), 256).alias("turns_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+    none = {"loss_chars": F.lit(0).cast("long"), "loss_sha256": F.sha2(F.lit(""), 256)}  # without a reply
+    rows = rows.join(loss, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    return rows.select("conv_id", "n_turns", "turns_sha256", *(F.coalesce(c, v).alias(c) for c, v in none.items()), "formatted_chars")
