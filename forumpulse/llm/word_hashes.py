@@ -88,11 +88,11 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         at = to
 
 
-def words(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Words]:
-    """The words of every text of ``column``, slice by slice."""
+def words(column: pa.Array, limit: int = SLICE_BYTES, space: np.ndarray = _SPACE) -> Iterator[Words]:
+    """The words of every text of ``column``, slice by slice; ``space`` marks the bytes between words."""
     for first, data, offsets in slices(column, limit):
         gap = np.ones(len(data) + 1, bool)
-        gap[:-1] = _SPACE[data]
+        gap[:-1] = space[data]
         begins = ~gap[:-1]
         ends = begins.copy()
         begins[1:] &= gap[:-2]
