@@ -30,17 +30,18 @@ def _parse_fields(messages: DataFrame, keys: tuple[str, ...], *more: str) -> Dat
     return rows.select("*", *[text_of("_object", k).alias(f"_{k}") for k in keys])
 
 
-def decode_posts(messages: DataFrame) -> DataFrame:
-    """One row per crawl message: partition, offset, timestamp and the five post fields.
+def decode_posts(messages: DataFrame, *more: str) -> DataFrame:
+    """One row per crawl message: partition, offset, timestamp, columns ``more`` and the five post fields.
 
     Malformed values give nulls in every field rather than failing, so a
     bad message never stops a job or a stream.
     """
-    raw = _parse_fields(messages, POST_KEYS)
+    raw = _parse_fields(messages, POST_KEYS, *more)
     return raw.select(
         "partition",
         "offset",
         "timestamp",
+        *more,
         F.col("_subreddit").alias("community"),
         F.col("_post_id").alias("post_id"),
         F.col("_text").alias("text"),
@@ -49,13 +50,14 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_detections(messages: DataFrame) -> DataFrame:
-    """One row per prediction message: partition, offset, timestamp and its fields."""
-    raw = _parse_fields(messages, DETECTION_KEYS)
+def decode_detections(messages: DataFrame, *more: str) -> DataFrame:
+    """One row per prediction message: partition, offset, timestamp, columns ``more`` and its fields."""
+    raw = _parse_fields(messages, DETECTION_KEYS, *more)
     return raw.select(
         "partition",
         "offset",
         "timestamp",
+        *more,
         parse_number("_label_pred").alias("label_pred"),
         F.col("_subreddit").alias("community"),
         F.col("_post_id").alias("post_id"),
@@ -71,16 +73,18 @@ def all_fields_present(cols=POST_FIELDS):
     return cond
 
 
-def prepare_posts(messages: DataFrame) -> DataFrame:
+def prepare_posts(messages: DataFrame, *more: str) -> DataFrame:
     """Decode crawl messages, keep complete ones, clean and tokenise the text.
 
     A message is kept when all five fields are present, a missing url
     included. Stateless and shuffle-free, so it serves batch and streams.
+    Message columns named in ``more`` are passed through after the place.
     """
-    posts = decode_posts(messages).where(all_fields_present())
+    posts = decode_posts(messages, *[c for c in more if c != "timestamp"]).where(all_fields_present())
     return posts.select(
         "partition",
         "offset",
+        *more,
         "community",
         "post_id",
         clean_text("text").alias("clean_text"),
@@ -89,6 +93,7 @@ def prepare_posts(messages: DataFrame) -> DataFrame:
     ).select(
         "partition",
         "offset",
+        *more,
         "community",
         "post_id",
         "clean_text",

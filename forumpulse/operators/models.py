@@ -10,7 +10,7 @@ training rows are computed once and cached for the five fits.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
+    MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import Word2Vec, Word2VecModel
@@ -72,6 +73,17 @@ def vectors_table(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+def word_weights(model: PipelineModel) -> DataFrame:
+    """(word, weight, intercept) of a two-stage model whose classifier is linear.
+
+    Averaging and the classifier are both linear, so a word's part in the raw
+    score is its vector times the coefficients.
+    """
+    coefficients = F.array(*[F.lit(float(c)) for c in model.stages[1].coefficients])
+    weight = F.aggregate(F.zip_with("vector", coefficients, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    return vectors_table(model.stages[0]).select("word", weight.alias("weight"), F.lit(float(model.stages[1].intercept)).alias("intercept"))
+
+
 def _linear_svm(**overrides):
     # Hinge loss, at most 100 iterations, no regularisation, tolerance 1e-6,
     # threshold 0 on the margin, standardised features, with intercept.
@@ -110,6 +122,12 @@ def _decision_tree(**overrides):
                                   **{**params, **overrides})
 
 
+def multilayer_perceptron(inputs: int, hidden: Sequence[int] = (16,), **overrides):
+    """A neural network on document vectors of ``inputs`` values with ``hidden`` layers, for a candidate of your own."""
+    params = dict(layers=[inputs, *hidden, 2], maxIter=100, seed=SEED)
+    return MultilayerPerceptronClassifier(featuresCol=FEATURES, labelCol="label", predictionCol=PREDICTION, **{**params, **overrides})
+
+
 @dataclass(frozen=True)
 class Candidate:
     name: str

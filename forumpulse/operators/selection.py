@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,20 +21,21 @@ def accuracy(predictions: DataFrame, by: Sequence[str] = (), label: str = "label
     )
 
 
-def run_winners(evaluations: DataFrame) -> DataFrame:
+def run_winners(evaluations: DataFrame, *within: str) -> DataFrame:
     """Per run: the most accurate candidate above 0, ties to the lowest candidate_order.
 
     Exact duplicate records count once. Runs whose accuracies are all 0 or
-    null have no row.
+    null have no row. Each value of the columns ``within`` has winners of its own.
     """
     scored = evaluations.where(F.col("accuracy_pct") > 0)
-    best = scored.groupBy("run_id").agg(
+    best = scored.groupBy(*within, "run_id").agg(
         F.max_by(
             F.struct("model", "candidate_order", "accuracy_pct", "model_path"),
             F.struct(F.col("accuracy_pct"), (-F.col("candidate_order")).alias("earlier")),
         ).alias("w")
     )
     return best.select(
+        *within,
         "run_id",
         F.col("w.model").alias("model"),
         F.col("w.candidate_order").alias("candidate_order"),
@@ -50,6 +51,27 @@ def current_winner(evaluations: DataFrame) -> DataFrame:
     )
 
 
+def winners_by_week(evaluations: DataFrame, weeks: DataFrame) -> DataFrame:
+    """For each Monday in ``weeks`` (week_start), the model in service when that week ended.
+
+    That is the winner of the latest run with one, among the evaluations
+    recorded before the next Monday in UTC. Weeks before the first winner have no
+    row. An evaluation counts for its own week and all later ones.
+    """
+    last = F.lit(weeks.agg(F.max("week_start")).first()[0]).cast("date")
+    recorded = evaluations.withColumn("first", monday("evaluated_at")).where(F.col("first") <= last)
+    week = F.explode(F.sequence("first", last, F.expr("interval 7 days"))).alias("week_start")
+    rows = recorded.select(week, "run_id", "model", "candidate_order", "accuracy_pct", "model_path")
+    latest = run_winners(rows, "week_start").groupBy("week_start").agg(F.max_by(F.struct("run_id", "model", "accuracy_pct"), "run_id").alias("w"))
+    return latest.select("week_start", "w.run_id", "w.model", "w.accuracy_pct")
+
+
+def monday(timestamp: str) -> Column:
+    """The date on which the ISO week of ``timestamp`` began in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(timestamp) / 86_400_000_000)
+    return F.date_from_unix_date((days - F.pmod(days + 3, F.lit(7))).cast("int"))  # day 0 was a Thursday
+
+
 def mark_winners(board: DataFrame) -> DataFrame:
     """Add ``is_winner``: per run, the highest accuracy above 0, ties to the lowest order.
 

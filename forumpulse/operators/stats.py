@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.text import count_words
 from forumpulse.operators.arrivals import first_arrivals
-from forumpulse.operators.messages import decode_detections, decode_posts
+from forumpulse.operators.messages import all_fields_present, decode_detections, decode_posts
+from forumpulse.operators.percentiles import exact_percentiles
+from forumpulse.operators.selection import monday
 
 
 def crawl_post_state(messages: DataFrame) -> DataFrame:
@@ -187,6 +189,40 @@ def crawl_post_timing(messages: DataFrame) -> DataFrame:
     return first_arrivals(posts, carry=["social_timestamp"])
 
 
+def flag_rate_by_week(post_state: DataFrame) -> DataFrame:
+    """Per ISO week of first arrival in UTC: distinct posts, flagged ones and the share flagged."""
+    agg = post_state.groupBy(monday("first_timestamp").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("first_label_pred") == 1.0).alias("flagged_posts"),
+    )
+    return agg.withColumn("flagged_pct", F.col("flagged_posts") * 100.0 / F.col("posts"))
+
+
+def detection_delays(crawl_messages: DataFrame, detection_messages: DataFrame) -> DataFrame:
+    """Per complete crawled post: microseconds from its first crawl to the first prediction at or after it.
+
+    Null where no such prediction came. Crawled posts are reduced to one row
+    before the join, and distinct broker times are all that is kept of
+    predictions.
+    """
+    complete = decode_posts(crawl_messages).where(all_fields_present())
+    crawled = complete.groupBy("community", "post_id").agg(F.min("timestamp").alias("crawled"))
+    predicted = decode_detections(detection_messages).select("community", "post_id", F.col("timestamp").alias("predicted")).distinct()
+    later = crawled.join(predicted, ["community", "post_id"]).where("predicted >= crawled")
+    delays = later.groupBy("community", "post_id").agg(F.min(F.unix_micros("predicted") - F.unix_micros("crawled")).alias("delay"))
+    return crawled.select("community", "post_id").join(delays, ["community", "post_id"], "left")
+
+
+def detection_latency(delays: DataFrame) -> DataFrame:
+    """Per community: crawled posts, those with a prediction, and the exact median and 95th percentile delay in seconds."""
+    agg = delays.groupBy("community").agg(F.count(F.lit(1)).alias("crawled_posts"), F.count("delay").alias("predicted_posts"))
+    marks = exact_percentiles(delays, "community", "delay", (0.5, 0.95)).groupBy("community").agg(
+        F.max(F.when(F.col("share") == 0.5, F.col("delay") / 1e6)).alias("median_seconds"),
+        F.max(F.when(F.col("share") == 0.95, F.col("delay") / 1e6)).alias("p95_seconds"),
+    )
+    return agg.join(marks, "community", "left")
+
+
 def flag_rate_by_day(post_state: DataFrame) -> DataFrame:
     """Per community and UTC day of first arrival: distinct posts, flagged ones, share flagged.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.messages import encode_json
 
+# Bodies that the site leaves where an author or moderator removed a post.
+DELETED = ("[deleted]", "[removed]")
 CURRENT_COLUMNS = ("id", "subreddit", "selftext", "score", "num_comments", "edited", "retrieved_at")
 
 
@@ -29,6 +31,25 @@ def merge_latest(landings: DataFrame, current: DataFrame | None = None) -> DataF
     return agg.select("id", *[F.col(f"latest.{c}").alias(c) for c in CURRENT_COLUMNS if c != "id"], "fetches")
 
 
+def latest_landings(submissions: DataFrame) -> DataFrame:
+    """Per post: the time of its latest landing, and what the landings of that time say.
+
+    Several rows may share that time: num_comments and url are then the
+    greatest among them, and ``deleted`` is true if any says so.
+    """
+    per_time = submissions.groupBy(F.col("subreddit").alias("community"), F.col("id").alias("post_id"), "retrieved_at").agg(
+        F.max("num_comments").alias("num_comments"), F.max("url").alias("url"), F.coalesce(F.bool_or(F.col("selftext").isin(*DELETED)), F.lit(False)).alias("deleted")
+    )
+    latest = per_time.groupBy("community", "post_id").agg(F.max(F.struct("retrieved_at", "num_comments", "url", "deleted")).alias("l"))
+    return latest.select("community", "post_id", "l.*")
+
+
+def unanswered(flagged: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``flagged`` posts (see ``stats.flagged_posts``) that had no comment and still stood when they last landed."""
+    open_posts = latest_landings(submissions).where("num_comments = 0 and not deleted")
+    return flagged.join(open_posts, ["community", "post_id"]).select("community", "post_id", F.col("first_timestamp").alias("flagged_at"), "url")
+
+
 def crawler_posts(submissions: DataFrame, watched: DataFrame) -> DataFrame:
     """Submissions of active watched communities as the five post fields and a JSON value.
 

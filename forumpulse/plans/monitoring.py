@@ -11,7 +11,9 @@ from forumpulse.operators.arrivals import first_arrivals
 from forumpulse.operators.corpus import remove_stop_words
 from forumpulse.operators.messages import decode_detections, decode_posts, prepare_posts
 from forumpulse.operators.ranking import top_k_with_ties
-from forumpulse.sources.tables import read_table
+from forumpulse.operators.selection import winners_by_week
+from forumpulse.operators.submissions import unanswered
+from forumpulse.sources.tables import new_workspace, read_table
 
 
 def _crawl(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,6 +102,25 @@ def flagged_posts(spark: SparkSession, tables: str) -> DataFrame:
     return stats.flagged_posts(stats.detection_post_state(_detected(spark, tables)))
 
 
+def unanswered_flagged_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts flagged as stress that nobody has answered yet, with their links."""
+    return unanswered(flagged_posts(spark, tables), read_table(spark, tables, "submissions"))
+
+
+def detection_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Per community: how long crawled posts wait for their first prediction."""
+    return stats.detection_latency(stats.detection_delays(_crawl(spark, tables), _detected(spark, tables)))
+
+
+def model_drift_by_week(spark: SparkSession, tables: str) -> DataFrame:
+    """Per week: the share of new posts flagged, beside the accuracy of the model in service at its end."""
+    path = new_workspace(spark, "model_drift_by_week")
+    stats.flag_rate_by_week(stats.detection_post_state(_detected(spark, tables))).write.parquet(path)
+    weeks = spark.read.parquet(path)
+    served = winners_by_week(read_table(spark, tables, "model_evaluations"), weeks.select("week_start"))
+    return weeks.join(served.withColumnRenamed("accuracy_pct", "heldout_accuracy_pct"), "week_start", "left")
+
+
 def compact_post_state_batch(spark: SparkSession, tables: str) -> DataFrame:
     """One row per detected post: copies, first prediction, first words and position."""
     state = stats.detection_post_state(_detected(spark, tables))

@@ -264,6 +264,62 @@ SELECT community, CAST(count(*) AS BIGINT) AS unique_posts, CAST(count(delay) AS
 FROM firsts GROUP BY community
 """
 
+UNANSWERED_FLAGGED_POSTS = f"""
+WITH flagged AS ({FLAGGED_POSTS}),
+latest AS (SELECT *, rank() OVER (PARTITION BY subreddit, id ORDER BY retrieved_at DESC) AS r FROM submissions)
+SELECT f.community, f.post_id, f.first_timestamp AS flagged_at, max(l.url) AS url
+FROM flagged f JOIN latest l ON l.subreddit = f.community AND l.id = f.post_id AND l.r = 1
+GROUP BY ALL
+HAVING max(l.num_comments) = 0 AND NOT coalesce(bool_or(l.selftext IN ('[deleted]', '[removed]')), false)
+"""
+
+DETECTION_LATENCY = f"""
+WITH {DECODED_POSTS}, {DECODED_DETECTIONS},
+crawled AS (
+  SELECT community, post_id, min("timestamp") AS t FROM decoded
+  WHERE community IS NOT NULL AND post_id IS NOT NULL AND text IS NOT NULL AND social_timestamp IS NOT NULL AND url IS NOT NULL
+  GROUP BY ALL
+),
+delays AS (
+  SELECT c.community, c.post_id, min(epoch_us(d."timestamp") - epoch_us(c.t)) AS delay
+  FROM crawled c LEFT JOIN detections d ON d.community = c.community AND d.post_id = c.post_id AND d."timestamp" >= c.t
+  GROUP BY ALL
+)
+SELECT community, count(*) AS crawled_posts, count(delay) AS predicted_posts,
+       quantile_disc(delay, 0.5) / 1e6 AS median_seconds, quantile_disc(delay, 0.95) / 1e6 AS p95_seconds
+FROM delays GROUP BY community
+"""
+
+MODEL_DRIFT_BY_WEEK = f"""
+WITH state AS ({COMPACT_POST_STATE}),
+weeks AS (
+  SELECT CAST(date_trunc('week', d."timestamp") AS DATE) AS week_start, count(*) AS posts,
+         count_if(s.first_label_pred = 1) AS flagged_posts
+  FROM state s JOIN detected_messages d ON d.partition = s.first_partition AND d."offset" = s.first_offset
+  GROUP BY 1
+),
+runs AS (
+  SELECT w.week_start, e.run_id, e.model, e.accuracy_pct,
+         row_number() OVER (PARTITION BY w.week_start ORDER BY e.run_id DESC, e.accuracy_pct DESC, e.candidate_order) AS r
+  FROM weeks w JOIN model_evaluations e ON e.evaluated_at < w.week_start + INTERVAL 7 DAY AND e.accuracy_pct > 0
+)
+SELECT w.week_start, w.posts, w.flagged_posts, 100.0 * w.flagged_posts / w.posts AS flagged_pct,
+       r.run_id, r.model, r.accuracy_pct AS heldout_accuracy_pct
+FROM weeks w LEFT JOIN runs r ON r.week_start = w.week_start AND r.r = 1
+"""
+
+# Messages of deleted posts, which a purge removes from both topics.
+PURGE_DELETED_POSTS = f"""
+WITH {DECODED_POSTS}, {DECODED_DETECTIONS},
+latest AS (SELECT *, rank() OVER (PARTITION BY subreddit, id ORDER BY retrieved_at DESC) AS r FROM submissions),
+deleted AS (SELECT DISTINCT subreddit AS community, id AS post_id FROM latest WHERE r = 1 AND selftext IN ('[deleted]', '[removed]'))
+SELECT DISTINCT m.topic, m.partition, m."offset", community, post_id
+FROM decoded JOIN deleted USING (community, post_id) JOIN crawl_messages m ON m.partition = decoded.partition AND m."offset" = decoded."offset"
+UNION ALL
+SELECT DISTINCT m.topic, m.partition, m."offset", community, post_id
+FROM detections JOIN deleted USING (community, post_id) JOIN detected_messages m ON m.partition = detections.partition AND m."offset" = detections."offset"
+"""
+
 TOP_FLAGGED_TERMS = f"""
 WITH {DECODED_DETECTIONS}, {POST_STATE},
 terms AS (

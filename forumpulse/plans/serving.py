@@ -6,22 +6,29 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from forumpulse.functions.messages import encode_json
 from forumpulse.functions.text import clean_text, tokenize
+from forumpulse.operators.arrivals import first_arrivals
 from forumpulse.operators.embedding import embed
-from forumpulse.operators.messages import prepare_posts
+from forumpulse.operators.messages import decode_detections, prepare_posts
 from forumpulse.operators.models import load_model, score
 from forumpulse.operators.selection import NoServingModel, current_winner, run_winners
 from forumpulse.operators.submissions import merge_latest
 from forumpulse.plans.monitoring import first_seen
 from forumpulse.sources.snapshots import latest_snapshot, write_snapshot
-from forumpulse.sources.storage import fingerprint, path_exists
-from forumpulse.sources.tables import default_leaderboard, new_workspace, read_table, table_path
-
-def _evaluations(spark: SparkSession, tables: str, leaderboard: str | None) -> DataFrame:
-    """The named leaderboard, else that of earlier offline runs, else the recorded evaluations."""
-    leaderboard = leaderboard or default_leaderboard(spark)
-    if path_exists(spark, leaderboard):
-        return spark.read.parquet(leaderboard)
+from forumpulse.sources.storage import files_under, path_exists
+from forumpulse.sources.tables import named_leaderboard, new_workspace, read_table, table_path
+from forumpulse.sources.topics import Topic, as_messages, read_topic, write_messages
+
+
+def evaluations(spark: SparkSession, tables: str, leaderboard: str | None = None) -> DataFrame:
+    """What serving chooses from: the leaderboard (see ``named_leaderboard``), else the table ``model_evaluations``.
+
+    A leaderboard that no offline run has written yet counts as absent.
+    """
+    board = named_leaderboard(spark, leaderboard)
+    if board and path_exists(spark, board):
+        return spark.read.parquet(board)
     return read_table(spark, tables, "model_evaluations")
 
 
@@ -30,19 +37,18 @@ def choose_best_model(spark: SparkSession, tables: str) -> DataFrame:
     return run_winners(read_table(spark, tables, "model_evaluations"))
 
 
-def serve_current_model(spark: SparkSession, tables: str) -> DataFrame:
-    """The model to serve: the winner of the latest run that has one (zero or one row)."""
-    return current_winner(read_table(spark, tables, "model_evaluations"))
+def serve_current_model(spark: SparkSession, tables: str, leaderboard: str | None = None) -> DataFrame:
+    """The model that every serving job loads: the winner of the latest run that has one (zero or one row)."""
+    return current_winner(evaluations(spark, tables, leaderboard))
 
 
 def serving_model(spark: SparkSession, tables: str, leaderboard: str | None = None) -> tuple[PipelineModel, Row]:
-    """Load the serving model once, with its leaderboard row.
+    """Load the model that ``serve_current_model`` names, with its leaderboard row.
 
-    By default it is the winner of the latest offline run. Raises
-    ``NoServingModel`` when no run has a winner, or when the winner's folder
-    can't be reached: no other model takes its place.
+    Raises ``NoServingModel`` when no run has a winner, or when the winner's
+    folder can't be reached: no other model takes its place.
     """
-    winner = current_winner(_evaluations(spark, tables, leaderboard)).first()
+    winner = serve_current_model(spark, tables, leaderboard).first()
     if winner is None:
         raise NoServingModel("no recorded run has a candidate scoring above 0; nothing to serve")
     if not winner.model_path or not path_exists(spark, winner.model_path):
@@ -50,13 +56,14 @@ def serving_model(spark: SparkSession, tables: str, leaderboard: str | None = No
     return load_model(winner.model_path), winner
 
 
-def detections(model: PipelineModel, messages: DataFrame) -> DataFrame:
-    """Scored complete crawl messages: partition, offset and the prediction record."""
-    prepared = prepare_posts(messages)
-    scored = score(model, prepared.select("partition", "offset", "community", "post_id", "clean_text", "words", "social_timestamp"))
+def detections(model: PipelineModel, messages: DataFrame, *more: str) -> DataFrame:
+    """Scored complete crawl messages: partition, offset, message columns ``more`` and the prediction record."""
+    prepared = prepare_posts(messages, *more)
+    scored = score(model, prepared.select("partition", "offset", *more, "community", "post_id", "clean_text", "words", "social_timestamp"))
     return scored.select(
         "partition",
         "offset",
+        *more,
         "label_pred",
         "community",
         "post_id",
@@ -65,6 +72,13 @@ def detections(model: PipelineModel, messages: DataFrame) -> DataFrame:
     )
 
 
+def prediction_messages(scored: DataFrame) -> DataFrame:
+    """Keyless JSON messages for the detection topic from prediction records."""
+    names = {"community": "subreddit"}
+    fields = ("label_pred", "community", "post_id", "text", "social_timestamp")
+    return as_messages(scored.select(encode_json(*[F.col(c).alias(names.get(c, c)) for c in fields]).alias("value")))
+
+
 def backfill_detections(spark: SparkSession, tables: str, output: str | None = None, leaderboard: str | None = None) -> DataFrame:
     """Rescore the whole crawl topic with the serving model and store the predictions."""
     model, _ = serving_model(spark, tables, leaderboard)
@@ -73,24 +87,53 @@ def backfill_detections(spark: SparkSession, tables: str, output: str | None = N
     return spark.read.parquet(path)
 
 
+def detect_missed_posts(spark: SparkSession, tables: str, sink: Topic | None = None, leaderboard: str | None = None) -> DataFrame:
+    """Score the crawled posts that have no prediction, and publish what was missing.
+
+    A post is missed when no message of the detection topic carries its community
+    and id; messages that an earlier run put into ``sink`` count too, so a repeated
+    run publishes nothing twice. The first complete message of each missed post is
+    scored with the serving model. Returns community, post_id, text (cleaned),
+    social_timestamp and label_pred.
+    """
+    model, _ = serving_model(spark, tables, leaderboard)
+    folder = new_workspace(spark, "detect_missed_posts")
+    answered = decode_detections(read_table(spark, tables, "detected_messages", spread_rows=True)).select("community", "post_id")
+    if sink and (sink.kind == "kafka" or path_exists(spark, sink.path)):
+        answered = answered.unionByName(decode_detections(read_topic(spark, sink)).select("community", "post_id"))
+    prepared = prepare_posts(read_table(spark, tables, "crawl_messages", spread_rows=True), "timestamp")
+    missed = prepared.join(answered.distinct(), ["community", "post_id"], "left_anti")
+    firsts = first_arrivals(missed, carry=["clean_text", "words", "social_timestamp"]).select(
+        "community", "post_id", F.col("first_clean_text").alias("text"), F.col("first_social_timestamp").alias("social_timestamp"), F.col("first_words").alias("words")
+    )
+    # Stored first, so that what is published and what is returned are the same rows.
+    score(model, firsts).drop("words").write.parquet(f"{folder}/predictions")
+    found = spark.read.parquet(f"{folder}/predictions")
+    write_messages(prediction_messages(found), sink or Topic.files(f"{folder}/messages"))
+    return found
+
+
 def latest_submissions(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Upsert landed submissions into a current table: one row per id, latest fetch wins.
 
     ``table`` is a snapshot table (see ``sources.snapshots``): the merge
-    reads its newest snapshot, if any, and adds the next one. Snapshots name
-    the landings they hold, so a retried run with the same files adds nothing.
+    reads its newest snapshot, if any, and adds the next one. A snapshot also
+    holds a row for each landed file it covers (``landed_file``), so each file
+    counts once: a retried run adds nothing, and new files may join old ones
+    in the same folder.
     """
     root = table or f"{new_workspace(spark, 'latest_submissions')}/current"
     path = latest_snapshot(spark, root)
     current = spark.read.parquet(path) if path else None
-    landing = fingerprint(spark, [table_path(tables, "submissions")])
-    row = current.select("landings").first() if current else None
-    held = row["landings"] if row else []
-    if landing not in held:
-        merged = merge_latest(read_table(spark, tables, "submissions"), current)
-        names = F.array(*[F.lit(x) for x in [*held, landing]])
-        path = write_snapshot(merged.withColumn("landings", names), root)
-    return spark.read.parquet(path).drop("landings")
+    landed = files_under(spark, table_path(tables, "submissions"))
+    held = {r[0] for r in current.where("landed_file is not null").select("landed_file").collect()} if current else set()
+    new = {name: file for name, file in landed.items() if name not in held}
+    if new or not path:
+        landings = spark.read.parquet(*new.values()) if new else read_table(spark, tables, "submissions")
+        merged = merge_latest(landings, current.where("landed_file is null") if current else None)
+        covered = spark.createDataFrame([(name,) for name in sorted(held | set(new))], "landed_file string")
+        path = write_snapshot(merged.unionByName(covered, allowMissingColumns=True), root)
+    return spark.read.parquet(path).where("landed_file is null").drop("landed_file")
 
 
 def score_landed_submissions(spark: SparkSession, tables: str, output: str | None = None, leaderboard: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumpulse.sources.storage import list_subdirs, path_exists
+from forumpulse.sources.storage import create_file, list_subdirs, path_exists
 
 _PREFIX = "snapshot="
 
@@ -47,3 +47,25 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no complete snapshot under {root}")
     return spark.read.parquet(path)
+
+
+# Groups of tables that change together ---------------------------------------
+
+_COMMITTED = "_COMMITTED"
+
+
+def new_group(spark: SparkSession, root: str) -> str:
+    """A folder under ``root`` for the next version of a group of tables, which readers don't see yet."""
+    taken = [int(n[len(_PREFIX):]) for n in list_subdirs(spark, root) if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()]
+    return f"{root}/{_PREFIX}{max(taken, default=0) + 1}"
+
+
+def commit_group(spark: SparkSession, folder: str) -> None:
+    """Make ``folder`` the version that readers see, once all its tables are written."""
+    create_file(spark, f"{folder}/{_COMMITTED}")
+
+
+def latest_group(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version of the group of tables under ``root``, or None."""
+    done = [int(n[len(_PREFIX):]) for n in list_subdirs(spark, root) if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit() and path_exists(spark, f"{root}/{n}/{_COMMITTED}")]
+    return f"{root}/{_PREFIX}{max(done)}" if done else None

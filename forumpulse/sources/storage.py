@@ -22,6 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, False).close()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single file rather than a folder."""
     fs, hpath = _fs_and_path(spark, path)
@@ -42,6 +48,23 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def files_under(spark: SparkSession, path: str) -> dict[str, str]:
+    """Data files under ``path``, or the file itself: name, size and modification time of each, and its path."""
+    fs, hpath = _fs_and_path(spark, path)
+    found, files = {}, fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        if not st.getPath().getName().startswith(("_", ".")):
+            found[f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}"] = st.getPath().toString()
+    return found
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` and what it holds. Only for folders that the calling run wrote itself."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the files under ``paths``: names, sizes and modification times.
 

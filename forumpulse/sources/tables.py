@@ -69,9 +69,16 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def default_leaderboard(spark: SparkSession) -> str:
-    """Where offline runs record their candidates, and where serving jobs look for the winner."""
-    return f"{shared_dir(spark)}/forumpulse/leaderboard"
+LEADERBOARD_SETTING = "spark.forumpulse.leaderboard"
+
+
+def named_leaderboard(spark: SparkSession, leaderboard: str | None = None) -> str | None:
+    """The leaderboard that offline runs append to and serving reads.
+
+    It is ``leaderboard`` if given, else the session's setting
+    ``spark.forumpulse.leaderboard``, else None.
+    """
+    return leaderboard or spark.conf.get(LEADERBOARD_SETTING, None)
 
 
 def new_workspace(spark: SparkSession, job: str) -> str:

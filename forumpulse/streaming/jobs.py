@@ -9,21 +9,22 @@ finish, and return what a reader of its output sees.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forumpulse.functions.messages import encode_json
 from forumpulse.operators import stats
 from forumpulse.operators.arrivals import first_arrivals
 from forumpulse.operators.messages import DETECTION_FIELDS, decode_detections, decode_posts, prepare_posts
-from forumpulse.plans.serving import detections, serving_model
+from forumpulse.plans.serving import detections, prediction_messages, serving_model
+from forumpulse.sources.snapshots import latest_snapshot
 from forumpulse.sources.tables import new_workspace, table_path
 from forumpulse.sources.topics import (
     MESSAGE_SCHEMA,
     Topic,
-    as_messages,
     message_stream_writer,
     read_topic,
     run_to_end,
@@ -52,15 +53,7 @@ def prediction_records(model: PipelineModel, messages: DataFrame) -> DataFrame:
     Keys in order: label_pred, subreddit, post_id, text (cleaned) and
     social_timestamp. Stateless: no shuffle, every message answered once.
     """
-    scored = detections(model, messages)
-    value = encode_json(
-        F.col("label_pred"),
-        F.col("community").alias("subreddit"),
-        F.col("post_id"),
-        F.col("text"),
-        F.col("social_timestamp"),
-    )
-    return as_messages(scored.select(value.alias("value")))
+    return prediction_messages(detections(model, messages))
 
 
 def start_detection(
@@ -150,14 +143,14 @@ def crawl_first_seen_state(messages: DataFrame) -> DataFrame:
 
 
 def start_post_state(
-    spark: SparkSession, state: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession, state: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, keys: Sequence[str] = POST_KEY, **upkeep: float
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
-    return start_keyed_state(state, output, checkpoint, trigger)
+    return start_keyed_state(state, output, checkpoint, trigger, keys, **upkeep)
 
 
-def _run_state(spark: SparkSession, state: DataFrame, folder: str) -> None:
-    run_to_end(start_post_state(spark, state, f"{folder}/state", f"{folder}/checkpoint", TO_END))
+def _run_state(spark: SparkSession, state: DataFrame, folder: str, keys: Sequence[str] = POST_KEY, **upkeep: float) -> None:
+    run_to_end(start_post_state(spark, state, f"{folder}/state", f"{folder}/checkpoint", TO_END, keys, **upkeep))
 
 
 def start_running_feed_stats(
@@ -232,11 +225,11 @@ def stream_first_seen_posts(spark: SparkSession, tables: str, folder: str | None
 
 
 def compact_post_state(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Run the detection state stream, then compact its batches into one snapshot per post."""
+    """Run the detection state stream, which replaces its batches by one snapshot per post."""
     folder = folder or new_workspace(spark, "compact_post_state")
     state = stats.detection_post_state(stream_topic(spark, _detection_topic(tables)))
-    _run_state(spark, state, folder)
-    compacted = spark.read.parquet(compact_detection_state(spark, f"{folder}/state"))
+    _run_state(spark, state, folder, compact_every=0, grace_seconds=0)
+    compacted = spark.read.parquet(latest_snapshot(spark, f"{folder}/state/compacted") or compact_detection_state(spark, f"{folder}/state"))
     return compacted.select(
         "community",
         "post_id",
@@ -253,5 +246,32 @@ def stream_topic_freshness(spark: SparkSession, tables: str, folder: str | None
     folder = folder or new_workspace(spark, "stream_topic_freshness")
     both = stream_topic(spark, _crawl_topic(tables)).unionByName(stream_topic(spark, _detection_topic(tables)))
     state = stats.topic_freshness(both)
-    _run_state(spark, state, folder)
+    _run_state(spark, state, folder, ["topic"])
     return current_state(spark, f"{folder}/state", state.schema, ["topic"])
+
+
+# Alerts ------------------------------------------------------------------------
+
+def start_stress_alerts(
+    spark: SparkSession, source: Topic, output: str, checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Append one alert per post to ``output`` as soon as a message flags it as stress, and never again.
+
+    The checkpoint keeps the posts already alerted, without a time limit, so
+    copies, replays and restarts raise nothing however late they come. The
+    Parquet folder takes each micro-batch once.
+    """
+    use_rocksdb_state(spark)
+    flagged = decode_detections(stream_topic(spark, source, max_files_per_trigger)).where(
+        (F.col("label_pred") == 1.0) & F.col("community").isNotNull() & F.col("post_id").isNotNull()
+    )
+    alerts = flagged.select(*POST_KEY, "partition", "offset").dropDuplicates(POST_KEY)
+    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", output)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_SECOND)).start()
+
+
+def stream_stress_alerts(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """One alert for each post that the detection topic ever flags, raised by a stream."""
+    folder = folder or new_workspace(spark, "stream_stress_alerts")
+    run_to_end(start_stress_alerts(spark, _detection_topic(tables), f"{folder}/alerts", f"{folder}/checkpoint", TO_END))
+    return spark.read.schema("community string, post_id string, partition int, offset long").parquet(f"{folder}/alerts")

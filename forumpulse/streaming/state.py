@@ -7,12 +7,15 @@ folder ``updates/batch_id=<n>``, overwriting that folder, so a retried batch
 replaces its own output instead of counting twice. Because every row is the
 key's cumulative value, the current state is the row of each key from the
 latest batch. Compaction folds all batches up to some id into one snapshot;
-readers then take that snapshot plus newer batches, and batch folders at or
-below the snapshot's id are skipped by partition pruning.
+readers then take that snapshot plus newer batches. A running stream compacts
+its own output from time to time. It removes the batch folders and snapshots
+that a newer snapshot replaced, but only those it wrote itself since it started,
+and only after a while, so that readers who began with them can finish.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from forumpulse.sources.snapshots import latest_snapshot, write_snapshot
-from forumpulse.sources.storage import finished_folders
+from forumpulse.sources.storage import finished_folders, remove_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,17 +37,38 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+COMPACT_EVERY = 1000  # batches
+GRACE_SECONDS = 3600.0
+
+
 def start_keyed_state(
     state: DataFrame,
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
+    keys: Sequence[str] = (),
+    compact_every: int = COMPACT_EVERY,
+    grace_seconds: float = GRACE_SECONDS,
 ) -> StreamingQuery:
-    """Start writing the update-mode output of a streaming aggregate per batch."""
-    updates = f"{output}/updates"
+    """Start writing the update-mode output of a streaming aggregate per batch.
+
+    With ``keys``, every ``compact_every`` batches are folded into a snapshot, and
+    what it replaces is removed ``grace_seconds`` later. No reader may take longer.
+    """
+    updates, schema, spark = f"{output}/updates", state.schema, state.sparkSession
+    current: list[str] = []  # folders of this run that readers still start from
+    replaced: list[tuple[float, str]] = []  # folders of this run, and since when a snapshot covers them
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        path = f"{updates}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        current.append(path)
+        if keys and len(current) > compact_every:
+            snapshot = compact(spark, output, schema, keys)
+            replaced.extend((time.monotonic(), old) for old in current)
+            current[:] = [snapshot]
+        while replaced and time.monotonic() - replaced[0][0] >= grace_seconds:
+            remove_folder(spark, replaced.pop(0)[1])
 
     writer = (
         state.writeStream.outputMode("update")
@@ -98,8 +122,7 @@ def compact(spark: SparkSession, output: str, schema: StructType, keys: Sequence
 
     The snapshot records the newest finished batch it covers, so readers skip
     older batch folders and a batch still being written counts once it is
-    finished. Nothing is deleted; removing folders the snapshot covers is
-    left to retention.
+    finished. Nothing is deleted here.
     """
     state, through = _state(spark, output, schema, keys)
     return write_snapshot(state.withColumn("batch_id", F.lit(through).cast("long")), f"{output}/compacted")

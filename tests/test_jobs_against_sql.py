@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.ml.feature import StopWordsRemover
 
-from forumpulse.plans import corpus, messages, monitoring, monitoring_sql, serving, serving_sql, text, text_sql
+from forumpulse.plans import corpus, deletions, messages, monitoring, monitoring_sql, serving, serving_sql, text, text_sql
 from forumpulse.streaming import jobs
 
 TABLES = ("crawl_messages", "detected_messages", "submissions", "train_posts", "test_posts",
@@ -58,6 +58,10 @@ CASES = [
     (monitoring.flag_rate_by_day, monitoring_sql.FLAG_RATE_BY_DAY),
     (monitoring.crawl_delay_stats, monitoring_sql.CRAWL_DELAY_STATS),
     (monitoring.top_flagged_terms, monitoring_sql.TOP_FLAGGED_TERMS),
+    (monitoring.unanswered_flagged_posts, monitoring_sql.UNANSWERED_FLAGGED_POSTS),
+    (monitoring.detection_latency, monitoring_sql.DETECTION_LATENCY),
+    (monitoring.model_drift_by_week, monitoring_sql.MODEL_DRIFT_BY_WEEK),
+    (deletions.purge_deleted_posts, monitoring_sql.PURGE_DELETED_POSTS),
 ]
 
 
