@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumpulse.llm.memory import releasing
 from forumpulse.llm.word_hashes import U64, grams, words
 from forumpulse.sources.tables import read_table
 
@@ -175,7 +176,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame, size: int, least: float) -> I
         if not len(items.seeds):
             continue
         context = docs.sparkSession.sparkContext
-        counted = docs.select("text").mapInArrow(_count(context.broadcast(items), run), "seed long, n long")
+        counted = docs.select("text").mapInArrow(releasing(_count(context.broadcast(items), run)), "seed long, n long")
         seen = np.zeros(len(items.seeds), np.int64)
         for row in counted.groupBy("seed").agg(F.sum("n").alias("n")).collect():  # at most one row a seed
             seen[row["seed"]] = row["n"]
@@ -213,7 +214,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 3, lea
 
     found = docs.sparkSession.createDataFrame([], names)
     for items in _blocks(docs, benchmark, size, least):
-        found = found.union(docs.select("doc_id", "text").mapInArrow(find(items), names))
+        found = found.union(docs.select("doc_id", "text").mapInArrow(releasing(find(items)), names))
     return found
 
 
@@ -231,7 +232,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 3, le
         return clean
 
     for items in list(_blocks(docs, benchmark, size, least)):
-        docs = docs.mapInArrow(drop(items), schema)
+        docs = docs.mapInArrow(releasing(drop(items)), schema)
     return docs
 
 

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumpulse.llm.memory import releasing
 from forumpulse.llm.word_hashes import slices
 from forumpulse.sources.tables import new_workspace, read_table
 
@@ -240,7 +241,7 @@ def write_token_files(
         docs.select("doc_id", "text")
         .repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
-        .mapInArrow(_pack(tokenizer, end_id, shard_tokens, min_count), SHARD_SCHEMA)
+        .mapInArrow(releasing(_pack(tokenizer, end_id, shard_tokens, min_count)), SHARD_SCHEMA)
         .write.option("compression", "zstd")
         .parquet(path)
     )
@@ -270,7 +271,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """Decode all shards under ``path``: each document's first position, length and checksum of its ids."""
-    return read_token_files(spark, path).mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, path).mapInArrow(releasing(_digests), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def tokenize_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
