@@ -104,10 +104,11 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int = 1) -> DataFrame:
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """What the mix takes of each distinct document of ``docs`` (``doc_id``, ``text``, ``source``).
 
-    Returns key, doc_id, source, size, source_size, target and shards: one
-    output shard for each time the document is taken. Null texts have no words
-    and are taken as often as their source is used up. Repeated rows are taken
-    alike; null sources are one source.
+    Returns key, doc_id, source, size, source_size, target, shards (one
+    output shard for each time the document is taken) and share. Null texts have no words
+    and are taken as often as their source is used up. Where a source's target
+    falls among repeated rows, only a ``share`` of them is taken the last time;
+    it is 1 for all others. Null sources are one source.
     """
     word = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     rows = docs.select(_key(docs).alias("key"), "doc_id", "source", word.alias("size")).groupBy("key", "doc_id", "source", "size").agg(F.count("*").alias("n"))
@@ -127,8 +128,11 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_word
 
     rows = _with(rows, targets, ["source"]).drop("offset", "chunk", "chunks")
     full = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    more = F.col("before") + words / 2 < F.col("target") - full * F.col("source_size")
-    rows = rows.withColumn("copies", F.least(F.lit(MOST), full + more.cast("int")).cast("int"))
+    # A row is taken once more if the rest of the target reaches its middle.
+    rest = F.col("target") - full * F.col("source_size") - F.col("before")
+    more = F.when(F.col("size") == 0, F.when(rest > 0, F.col("n")).otherwise(0)).otherwise(F.least("n", F.greatest(F.lit(0), F.ceil(rest / F.greatest("size", F.lit(1)) - 0.5))))
+    rows = rows.withColumn("more", more).withColumn("share", F.when(F.col("more") > 0, F.col("more") / F.col("n")).otherwise(1.0))
+    rows = rows.withColumn("copies", F.least(F.lit(MOST), full + (F.col("more") > 0).cast("int")).cast("int"))
     rows = written(rows, "mix_rows")
 
     block = F.floor((F.col("copy") * F.col("source_size") + F.col("before")) / block_words)
@@ -139,20 +143,27 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_word
     dealt = dealt.select("source", "shard", F.explode(F.expr("sequence(first, first + blocks - 1)")).alias("block"))
     shards = _with(copies, dealt, ["source", "block"]).groupBy("key", "doc_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     rows = _with(rows, shards, ["key", "doc_id"], "left")
-    return rows.select("key", "doc_id", "source", "size", "source_size", "target", F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))
+    return rows.select("key", "doc_id", "source", "size", "source_size", "target", F.coalesce("shards", F.array().cast("array<int>")).alias("shards"), "share")
+
+
+def _chance() -> Column:
+    """A number from 0 to 1 for each row, spread evenly over rows that follow each other."""
+    return F.pmod(F.pmod(F.monotonically_increasing_id(), F.lit(1 << 31)) * 1327217885, F.lit(1 << 31)) / float(1 << 31)
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), **sizes: int) -> DataFrame:
     """``docs`` as the mix takes them: a partition holds whole shards, each in random order. All columns are kept."""
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    plan = plan_mix(docs, weights, **sizes).where("size(shards) > 0").select("key", "doc_id", F.col("shards").alias("_shards"))
-    taken = _with(docs.select(F.struct(*columns).alias("_doc"), _key(docs).alias("key"), "doc_id"), plan, ["key", "doc_id"])
-    taken = taken.select("_doc", "key", F.posexplode("_shards").alias("copy", "shard"))
+    plan = plan_mix(docs, weights, **sizes).where("size(shards) > 0").select("key", "doc_id", F.col("shards").alias("_shards"), F.col("share").alias("_share"))
+    taken = _with(docs.select(F.struct(*columns).alias("_doc"), _key(docs).alias("key"), "doc_id", _chance().alias("_chance")), plan, ["key", "doc_id"])
+    shards = F.when(F.col("_chance") < F.col("_share"), F.col("_shards")).otherwise(F.expr("slice(_shards, 1, size(_shards) - 1)"))
+    taken = taken.select("_doc", "key", F.posexplode(shards).alias("copy", "shard"))
     return taken.repartition("shard").sortWithinPartitions("shard", F.xxhash64("key", "copy")).select("_doc.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each row of ``documents``."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
-    plan = plan_mix(docs).withColumn("taken", F.col("size") * F.size("shards")).drop("source")
-    return _with(docs.select(_key(docs).alias("key"), "doc_id"), plan, ["key", "doc_id"]).drop("key")
+    found = _with(docs.select(_key(docs).alias("key"), "doc_id", _chance().alias("chance")), plan_mix(docs).drop("source"), ["key", "doc_id"])
+    times = F.size("shards") - ((F.size("shards") > 0) & (F.col("chance") >= F.col("share"))).cast("int")
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), "shards")

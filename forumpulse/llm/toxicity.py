@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumpulse.llm.memory import releasing
 from forumpulse.llm.word_hashes import U64, Words, _byte_values, mix, words
 from forumpulse.sources.tables import read_table
 
@@ -235,13 +236,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS,
     Texts are learned from as a whole while they have at most ``chars``
     characters together, which bounds the memory of the one task that trains.
     Beyond that, the longest are learned from in passages spread over the whole
-    text, and no text is left out. The sample is the same in every run.
+    text, and no text is left out. Repeated rows count once, and of different texts
+    that share a ``doc_id`` the first in order is learned from. The sample is the
+    same in every run.
     """
     rows = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     chosen = [rows.where(f"toxic = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2) for k in (0, 1)]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = [F.xxhash64("doc_id"), "doc_id", "text", "toxic"]
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic", "doc_id").orderBy(*order).limit(2 * sample)
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    rows = rows.select("text", "toxic", "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic, held = [], [], 0
@@ -256,7 +259,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_TEXTS,
         model = train(_fit_in(texts, chars), np.array(toxic, np.int64))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
 
-    found = rows.coalesce(1).mapInArrow(fit, "model binary").first()
+    found = rows.coalesce(1).mapInArrow(releasing(fit), "model binary").first()
     return pickle.loads(found["model"]) if found else train([], np.zeros(0, np.int64))
 
 
@@ -268,7 +271,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(batch.column(1)))], names=["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select("doc_id", "text").mapInArrow(releasing(score), "doc_id long, score double")
 
 
 def held_out() -> "F.Column":
@@ -291,4 +294,4 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> D
         for batch in batches:
             yield batch.filter(pa.array(shared.value.score(batch.column(place)) < limit))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(releasing(clean), docs.schema)

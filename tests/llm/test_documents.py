@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forumpulse.llm import decontamination, mixing, ngram_join, token_files
@@ -170,6 +171,14 @@ def test_mix_comes_near_its_targets(spark):
     assert plan["shards"].map(len).max() <= 3
 
 
+def test_repeated_rows_are_taken_one_by_one(spark):
+    # One source is a single row a hundred times over, the other has as many words in different rows.
+    values = [(1, " ".join(["w"] * 100), "a")] * 100 + [(i, " ".join(["w"] * 10), "b") for i in range(2, 1002)]
+    docs = spark.createDataFrame(values, "doc_id long, text string, source string").repartition(3, "text", "doc_id")
+    words = {r["source"]: r["n"] for r in mixing.mix(docs).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit("w"))).alias("n")).collect()}
+    assert abs(words["a"] - 20_000 * 5 / 7) <= 300 and abs(words["b"] - 20_000 * 2 / 7) <= 10
+
+
 def test_every_block_is_dealt_once(spark):
     quotas = spark.createDataFrame([(None, 70), ("a", 500), ("b", 3)], "source string, blocks long")
     rows = mixing.deal_blocks(quotas, 7).collect()
