@@ -24,7 +24,8 @@ from forumpulse.sources.tables import read_table
 SAMPLE = 20_000
 TREES = 12
 LEAF = 16
-SEARCHED = 0.6
+SEARCHED = 0.7
+LEAST_SEARCHED = 200  # vectors for each neighbour wanted, which small tables need
 BLOCK = 1024
 _SLICE = 512
 
@@ -140,7 +141,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, searched: float
     ``vec_id``. Vectors that are null, all zero, or hold null or non-finite
     numbers take no part, nor do those without a ``vec_id`` or of another
     length than most. A query searches leaves until they hold ``searched`` times
-    as many vectors as the sample, counted in every tree; more finds more. Queries
+    as many vectors as the sample, counted in every tree, and ``LEAST_SEARCHED`` for
+    each neighbour; more finds more. Queries
     meet the vectors in blocks of about ``BLOCK``. Equal vectors are searched once, whatever their number.
     """
     usable = F.col("vec_id").isNotNull() & F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)")
@@ -162,7 +164,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, searched: float
 
     sample = rows.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toPandas()["embedding"]
     forest = vectors.sparkSession.sparkContext.broadcast(grow(np.stack(sample)))
-    wanted = max(round(searched * len(sample)), 100 * k)
+    wanted = max(round(searched * len(sample)), LEAST_SEARCHED * k)
     asked = written(asked.repartition("id").mapInArrow(_search(forest, wanted), "id long, embedding array<double>, leaves array<int>"), "vector_leaves")
     blocks = asked.count() // BLOCK + 1
     scored = vectors.sparkSession.createDataFrame([], "query_id long, id long, score double, key long")
