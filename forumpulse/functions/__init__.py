@@ -1,13 +1,7 @@
 """Column expressions shared by batch and streaming jobs."""
 
 from forumpulse.functions.labels import is_binary_label, parse_label
-from forumpulse.functions.messages import (
-    decode_detection,
-    decode_post,
-    encode_json,
-    is_json_object,
-    parse_number,
-)
+from forumpulse.functions.messages import encode_json, parse_number
 from forumpulse.functions.text import (
     clean_text,
     count_words,
@@ -25,12 +19,9 @@ from forumpulse.functions.text import (
 __all__ = [
     "clean_text",
     "count_words",
-    "decode_detection",
-    "decode_post",
     "encode_json",
     "fold_case",
     "is_binary_label",
-    "is_json_object",
     "join_tokens",
     "parse_label",
     "parse_number",

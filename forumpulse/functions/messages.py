@@ -56,41 +56,6 @@ def is_object(parsed: Column | str) -> Column:
     return F.try_variant_get(_col(parsed), "$", "map<string,variant>").isNotNull()
 
 
-def is_json_object(value: Column | str) -> Column:
-    """True when the value is a valid JSON object; false for null values."""
-    return is_object(parsed_object(value))
-
-
-def decode_post(value: Column | str) -> Column:
-    """Struct of the five post fields of a crawl message.
-
-    Fields: community, post_id, text, social_timestamp (double), url.
-    """
-    j = parsed_object(value)
-    return F.struct(
-        text_of(j, "subreddit").alias("community"),
-        text_of(j, "post_id").alias("post_id"),
-        text_of(j, "text").alias("text"),
-        parse_number(text_of(j, "social_timestamp")).alias("social_timestamp"),
-        text_of(j, "url").alias("url"),
-    )
-
-
-def decode_detection(value: Column | str) -> Column:
-    """Struct of the fields of a prediction message.
-
-    Fields: label_pred (double), community, post_id, text, social_timestamp.
-    """
-    j = parsed_object(value)
-    return F.struct(
-        parse_number(text_of(j, "label_pred")).alias("label_pred"),
-        text_of(j, "subreddit").alias("community"),
-        text_of(j, "post_id").alias("post_id"),
-        text_of(j, "text").alias("text"),
-        parse_number(text_of(j, "social_timestamp")).alias("social_timestamp"),
-    )
-
-
 def encode_json(*cols: Column) -> Column:
     """One JSON object of the given named columns, in order, as a string.
 
