@@ -37,9 +37,9 @@ SHARD_SCHEMA = (
     "part int, shard int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "base long, rules binary, lengths binary, width int, symbols binary"
 )
-_SLICE = 4 << 20
-_KNOWN = 400_000
-_JOINED = 2000
+_SLICE = 16 << 20
+_JOINED = 100
+_COUNTER_BITS = 18
 
 # Bytes that may follow a space at which a text is cut: printable ASCII, or the
 # first byte of a character that is surely no white space.
@@ -55,19 +55,20 @@ _POINT[list(b",.;:!?*&%#$")] = True
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct chunk once.
+    """Encodes texts with a byte-level BPE tokenizer, each distinct chunk of a slice of texts once.
 
     Byte-level BPE never merges across a space that starts a word, nor from a
-    letter to a punctuation mark, so a text's ids are those of its chunks, one after the other. New chunks go to the
-    tokenizer joined, and the bytes of its tokens tell where each chunk ends.
-    Ids of chunks seen before are kept, up to a fixed number of chunks.
+    letter to a punctuation mark, so a text's ids are those of its chunks, one
+    after the other. Chunks that start with a space go to the tokenizer joined,
+    and the bytes of its tokens tell where each chunk ends.
     """
 
     def __init__(self, path: str):
+        # A task has one core; threads of its own would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
         # Each byte is one character of a token's name; special tokens are named by their text.
         names = self.tokenizer.get_vocab(with_added_tokens=True)
         self.sizes = np.zeros(max(names.values()) + 1, np.int64)
@@ -82,40 +83,44 @@ class Encoder:
             cut[offsets] = True
             cut[-1] = False
             at = np.flatnonzero(cut)
-            chunks = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(np.append(at, len(data)).astype(np.int32)), pa.py_buffer(data)])
-            coded = chunks.dictionary_encode()
-            ids = self._ids(coded.dictionary.to_pylist())
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            flat, begins = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
-            which = coded.indices.to_numpy()
-            ends = np.cumsum(sizes[which])
-            where = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[which] - ends + sizes[which], sizes[which])
-            yield flat[where], np.concatenate([[0], ends])[np.searchsorted(at, offsets)]
-
-    def _ids(self, chunks: list[str]) -> list[bytes]:
-        if len(self.known) > _KNOWN:
-            self.known.clear()
-        new = [c for c in chunks if c not in self.known]
-        alone = [c for c in new if c[:1] != " "]
-        for c, e in zip(alone, self._encode(alone)):
-            self.known[c] = e.tobytes()
-        joined = [c for c in new if c[:1] == " "]
-        for k in range(0, len(joined), _JOINED):
-            some = joined[k : k + _JOINED]
-            ids = self._encode(["".join(some)])[0]
-            ends = np.cumsum([len(c.encode()) for c in some])
-            cuts = [0, *(4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()]
-            raw = ids.tobytes()
-            self.known.update((c, raw[a:b]) for c, a, b in zip(some, cuts, cuts[1:]))
-        return [self.known[c] for c in chunks]
+            coded = _strings(pa.large_string(), np.append(at, len(data)), data).dictionary_encode()
+            ids, place = self._ids(coded.dictionary)
+            chunks = ids.take(pa.array(place[coded.indices.to_numpy()]))
+            ends, flat = _parts(chunks)
+            yield flat.view(np.uint32), ends[np.searchsorted(at, offsets)] // 4
+
+    def _ids(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Ids of distinct chunks as bytes, and the place of each chunk among them."""
+        ends, data = _parts(chunks)
+        spaced = data[ends[:-1]] == 0x20
+        ends, data = _parts(chunks.filter(pa.array(spaced)))
+        joined = self._encode([data[ends[k] : ends[min(k + _JOINED, len(ends) - 1)]].tobytes().decode() for k in range(0, len(ends) - 1, _JOINED)])
+        alone = self._encode(chunks.filter(pa.array(~spaced)).to_pylist())
+        ids = np.concatenate([np.zeros(0, np.uint32), *joined, *alone])
+        first = sum(map(len, joined))
+        cuts = np.searchsorted(np.cumsum(self.sizes[ids[:first]]), ends[1:]) + 1
+        bounds = np.concatenate([[0], cuts, first + np.cumsum([len(a) for a in alone], dtype=np.int64)])
+        place = np.where(spaced, np.cumsum(spaced), len(cuts) + np.cumsum(~spaced)) - 1
+        return _strings(pa.large_binary(), 4 * bounds, ids), place
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _strings(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _parts(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds and bytes of an array of large strings that starts where its buffers do."""
+    _, bounds, data = strings.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[: len(strings) + 1] if len(strings) else np.zeros(1, np.int64)
+    return bounds, np.frombuffer(data, np.uint8)[: bounds[-1]] if bounds[-1] else np.zeros(0, np.uint8)
+
+
 @lru_cache(1)
 def _encoder(path: str) -> Encoder:
-    """One encoder for all tasks of a worker process, so that what it knows serves them all."""
+    """One encoder for all tasks of a worker process, since reading its vocabulary takes a while."""
     return Encoder(path)
 
 
@@ -126,18 +131,19 @@ def compress(ids: np.ndarray, base: int, min_count: int = MIN_COUNT) -> tuple[np
     the most frequent one, and replaces their occurrences from left to right.
     It ends when no pair occurs ``min_count`` times. All ids are below ``base``.
     """
-    s, rules, lengths = ids.astype(np.int64), [], [np.ones(0, np.int64)]
+    s, rules, lengths = ids.astype(np.uint32), [], [np.ones(0, np.int64)]
     size = np.ones(base, np.int64)
     least = None
     while len(s) > 1:
-        slot = ((s[:-1] * 0x9E3779B1 + s[1:] * 0x85EBCA77) >> 7) & 0xFFFFF
-        counts = np.bincount(slot, minlength=1 << 20)
+        # Pairs that share a counter only add candidates, which are then counted exactly.
+        slot = (s[:-1] * np.uint32(0x9E3779B1) + s[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _COUNTER_BITS)
+        counts = np.bincount(slot, minlength=1 << _COUNTER_BITS)
         top = counts.max()
         if top < min_count:
             break
         least = max(min_count, min(top, least or top) // 4)
-        at = np.flatnonzero(counts[slot] >= least)
-        pairs, which, n = np.unique(s[at] << 32 | s[at + 1], return_inverse=True, return_counts=True)
+        at = np.flatnonzero((counts >= least)[slot])
+        pairs, which, n = np.unique(s[at].astype(np.int64) << 32 | s[at + 1], return_inverse=True, return_counts=True)
         kept = (n >= least)[which]
         at, which = at[kept], which[kept]
         if len(at):
