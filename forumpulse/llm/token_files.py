@@ -39,6 +39,7 @@ SHARD_SCHEMA = (
 )
 _SLICE = 16 << 20
 _JOINED = 100
+_TEXTS = 200
 _COUNTER_BITS = 18
 
 # Bytes that may follow a space at which a text is cut: printable ASCII, or the
@@ -104,7 +105,9 @@ class Encoder:
         return _strings(pa.large_binary(), 4 * bounds, ids), place
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The tokenizer keeps far more than the ids of each token, so it gets few texts at a time.
+        some = (texts[k : k + _TEXTS] for k in range(0, len(texts), _TEXTS))
+        return [np.array(e.ids, np.uint32) for t in some for e in self.tokenizer.encode_batch_fast(t, add_special_tokens=False)]
 
 
 def _strings(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
