@@ -3,13 +3,20 @@
 A keyed Feistel permutation maps each valid value to another valid one, so
 equal values stay equal in every document, and whoever has the key can map them
 back. Numbers and dates that aren't valid are left alone.
+
+Dates from 1900 to 2099 are read as year-month-day, day-month-year or
+month-day-year, with ``-``, ``/`` or ``.`` between. Where both of the last two
+would be valid, as in 04/05/1985, the day comes first. No date stands for itself.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Iterator
 from datetime import date
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -27,10 +34,11 @@ _RUN = re.compile(r"[+\d][\d ().:/-]{5,}\d")
 _ABROAD = r"\+\d{1,3} ?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\+\d(?:[ ()/-]{0,2}\d){7,14}|\+(?=(?:\.?\d){9,15}(?!\d))\d{1,3}(?:\.\d+){2,}"
 _TEN_DIGITS = r"(?:1[ .-]?)?\(?\d{3}(?:\) ?|[ .-])\d{3}[ .-]\d{4}"
 _TRUNK = r"(?=\d{2,5}[ )./-])(?!\d\d[./-]\d\d[./-]\d\d(?:\d\d)?(?![\d./-]))0(?:[ )./-]{0,2}\d){8,10}"
+_DATE = "|".join(rf"\d{{4}}{s}\d\d?{s}\d\d?|\d\d?{s}\d\d?{s}\d{{4}}" for s in ("-", "/", r"\."))
 _COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _NUMBER = re.compile(
     r"(?<![\w.+-])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})"
+    rf"|(?P<date>{_DATE})"
     r"|(?P<ssn>\d{3}-\d\d-\d{4})"
     rf"|(?P<phone>{_ABROAD}|{_TEN_DIGITS}|{_TRUNK})"
     r"|(?P<card>\d(?:[ -]?\d){12,18}))(?![\w-]|\.\d)"
@@ -75,6 +83,35 @@ def _refill(text: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(new), text)
 
 
+def _shape(day: date) -> tuple[bool, bool, bool]:
+    """What a date keeps, so that its pseudonym has as many digits and is read in the same order."""
+    return day.month > 9, day.day > 9, day.day > 12
+
+
+@lru_cache
+def _days(shape: tuple[bool, bool, bool]) -> list[int]:
+    return [d for d in range(_FIRST_DAY, _LAST_DAY + 1) if _shape(date.fromordinal(d)) == shape]
+
+
+def _other_date(text: str, key: bytes, back: bool) -> str | None:
+    parts = re.split(r"\D", text)
+    for order in ((0, 1, 2),) if len(parts[0]) == 4 else ((2, 1, 0), (2, 0, 1)):
+        try:
+            old = date(*(int(parts[i]) for i in order))
+        except ValueError:
+            continue
+        if not _FIRST_DAY <= old.toordinal() <= _LAST_DAY:
+            return None
+        days = _days(_shape(old))
+        # One step on a keyed circle through all days of this shape: none of them stays where it is.
+        at = permute(bisect_left(days, old.toordinal()), len(days), key, "date")
+        new = date.fromordinal(days[permute((at + (-1 if back else 1)) % len(days), len(days), key, "date", back=True)])
+        for i, value in zip(order, (new.year, new.month, new.day)):
+            parts[i] = f"{value:0{len(parts[i])}}"
+        return _refill(text, "".join(parts))
+    return None
+
+
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:
     """What stands for ``text``, or None if it isn't a valid value of its kind."""
     digits = re.sub(r"\D", "", text)
@@ -96,16 +133,7 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
             return None
         return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, kind, back).to_bytes(4, "big")))
     if kind == "date":
-        first = text[4] == "-"
-        year, month, day = (digits[:4], digits[4:6], digits[6:]) if first else (digits[4:], digits[2:4], digits[:2])
-        try:
-            at = date(int(year), int(month), int(day)).toordinal()
-        except ValueError:
-            return None
-        if not _FIRST_DAY <= at <= _LAST_DAY:
-            return None
-        new = date.fromordinal(_FIRST_DAY + permute(at - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, kind, back))
-        return _refill(text, new.strftime("%Y%m%d" if first else "%d%m%Y"))
+        return _other_date(text, key, back)
     # Of an address, letters become letters of the same case, and digits digits.
     sets = [next((s for s in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in s), c) for c in text]
     value, size = 0, 1
@@ -194,6 +222,12 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(replace, schema)
 
 
-def pseudonymize_documents(spark: SparkSession, folder: str, key: bytes = b"forumpulse") -> DataFrame:
-    """``pseudonymize`` for the whole table ``documents``. Give a secret ``key`` to keep pseudonyms from being undone."""
+def pseudonymize_documents(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """``pseudonymize`` for the whole table ``documents``.
+
+    The secret ``key`` (up to 64 bytes) is by default that of the environment
+    variable ``PSEUDONYM_KEY``. Without one, a new key is drawn: equal values are
+    then linked within this result, but not with others, and nobody can map them back.
+    """
+    key = key or os.environb.get(b"PSEUDONYM_KEY") or os.urandom(32)
     return pseudonymize(read_table(spark, folder, "documents"), key)
