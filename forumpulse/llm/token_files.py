@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumpulse.llm.memory import releasing
+from forumpulse.llm.memory import release, releasing
 from forumpulse.llm.word_hashes import slices
 from forumpulse.sources.tables import new_workspace, read_table
 
@@ -37,7 +37,7 @@ SHARD_SCHEMA = (
     "part int, shard int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "base long, rules binary, lengths binary, width int, symbols binary"
 )
-_SLICE = 16 << 20
+_SLICE = 8 << 20
 _JOINED = 100
 _TEXTS = 200
 _COUNTER_BITS = 18
@@ -78,17 +78,23 @@ class Encoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, bounds) for runs of texts; text ``i`` of a run has ``ids[bounds[i]:bounds[i + 1]]``."""
         for _, data, offsets in slices(column, _SLICE):
-            cut = np.zeros(len(data) + 1, bool)
-            cut[: len(data) - 1] = (data[:-1] == 0x20) & _SOLID[data[1:]]
-            cut[1 : len(data)] |= _LETTER[data[:-1]] & _POINT[data[1:]]
-            cut[offsets] = True
-            cut[-1] = False
-            at = np.flatnonzero(cut)
-            coded = _strings(pa.large_string(), np.append(at, len(data)), data).dictionary_encode()
-            ids, place = self._ids(coded.dictionary)
-            chunks = ids.take(pa.array(place[coded.indices.to_numpy()]))
-            ends, flat = _parts(chunks)
-            yield flat.view(np.uint32), ends[np.searchsorted(at, offsets)] // 4
+            yield self._slice(data, offsets)
+            release()
+
+    def _slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cut = np.zeros(len(data) + 1, bool)
+        cut[: len(data) - 1] = (data[:-1] == 0x20) & _SOLID[data[1:]]
+        cut[1 : len(data)] |= _LETTER[data[:-1]] & _POINT[data[1:]]
+        cut[offsets] = True
+        cut[-1] = False
+        at = np.flatnonzero(cut)
+        texts = np.searchsorted(at, offsets)
+        coded = _strings(pa.large_string(), np.append(at, len(data)), data).dictionary_encode()
+        del cut, at
+        ids, place = self._ids(coded.dictionary)
+        chunks = ids.take(pa.array(place.astype(np.int32)[coded.indices.to_numpy()]))
+        ends, flat = _parts(chunks)
+        return flat.view(np.uint32), ends[texts] // 4
 
     def _ids(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Ids of distinct chunks as bytes, and the place of each chunk among them."""
