@@ -89,6 +89,13 @@ def test_table_embedding_equals_the_word_vector_model(spark, corpus):
     assert got[9001] == [0.0] * 20 and got[9002] == [0.0] * 20
 
 
+def test_table_embedding_shuffles_no_vector_for_each_token(spark, corpus, capsys):
+    _, test, w2v = corpus
+    embed(test, vectors_table(w2v), ["id"], dim=20).explain()
+    plan = capsys.readouterr().out
+    assert "CoGroupsInArrow" in plan and "ObjectHashAggregate" not in plan  # such an aggregate holds, and spills, vectors
+
+
 def test_scoring_needs_no_probability_column(spark, corpus):
     train, test, w2v = corpus
     svm = fit_two_stage("linear_svm", w2v, training_features(w2v, train))
