@@ -87,6 +87,22 @@ def backfill_detections(spark: SparkSession, tables: str, output: str | None = N
     return spark.read.parquet(path)
 
 
+def unanswered_posts(prepared: DataFrame, answered: DataFrame) -> DataFrame:
+    """The first message of each prepared post whose community and post_id aren't in ``answered``.
+
+    Copies are merged before the join, so a post that was crawled very often is
+    one row there and doesn't pile up in one task.
+    """
+    posts = first_arrivals(prepared, carry=["clean_text", "social_timestamp"])
+    return posts.join(answered.distinct(), ["community", "post_id"], "left_anti").select(
+        "community",
+        "post_id",
+        F.col("first_clean_text").alias("text"),
+        F.col("first_social_timestamp").alias("social_timestamp"),
+        tokenize("first_clean_text", lower_first=False).alias("words"),
+    )
+
+
 def detect_missed_posts(spark: SparkSession, tables: str, sink: Topic | None = None, leaderboard: str | None = None) -> DataFrame:
     """Score the crawled posts that have no prediction, and publish what was missing.
 
@@ -102,10 +118,7 @@ def detect_missed_posts(spark: SparkSession, tables: str, sink: Topic | None = N
     if sink and (sink.kind == "kafka" or path_exists(spark, sink.path)):
         answered = answered.unionByName(decode_detections(read_topic(spark, sink)).select("community", "post_id"))
     prepared = prepare_posts(read_table(spark, tables, "crawl_messages", spread_rows=True), "timestamp")
-    missed = prepared.join(answered.distinct(), ["community", "post_id"], "left_anti")
-    firsts = first_arrivals(missed, carry=["clean_text", "words", "social_timestamp"]).select(
-        "community", "post_id", F.col("first_clean_text").alias("text"), F.col("first_social_timestamp").alias("social_timestamp"), F.col("first_words").alias("words")
-    )
+    firsts = unanswered_posts(prepared, answered)
     # Stored first, so that what is published and what is returned are the same rows.
     score(model, firsts).drop("words").write.parquet(f"{folder}/predictions")
     found = spark.read.parquet(f"{folder}/predictions")

@@ -76,3 +76,16 @@ def test_missed_posts_are_published_once(spark, small_tables, scratch):
     assert {r["community"]: r["count"] for r in found.groupBy("community").count().collect()} == counts
     assert decode_detections(read_topic(spark, sink)).select("community", "post_id").distinct().count() == found.count()
     assert serving.detect_missed_posts(spark, small_tables, sink, board).count() == 0
+
+
+def test_copies_of_a_missed_post_are_merged_before_the_join(spark, capsys):
+    # Made up: one post crawled very often, one rarely and one that was answered.
+    rows = [("a", "often", i) for i in range(50)] + [("a", "rare", 3), ("a", "answered", 4)]
+    crawled = spark.createDataFrame(rows, "community string, post_id string, offset long").selectExpr(
+        "*", "0 AS partition", "timestamp_seconds(100 - offset) AS timestamp", "concat('text ', offset) AS clean_text", "1D AS social_timestamp"
+    )
+    found = serving.unanswered_posts(crawled, spark.createDataFrame([("a", "answered")] * 2, "community string, post_id string"))
+    found.explain()
+    joined = capsys.readouterr().out.split("LeftAnti")
+    assert len(joined) == 2 and "min(struct(timestamp" in joined[1] and "min(struct(timestamp" not in joined[0]
+    assert {(r["post_id"], r["text"], *r["words"]) for r in found.collect()} == {("often", "text 49", "text", "49"), ("rare", "text 3", "text", "3")}
