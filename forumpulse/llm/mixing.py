@@ -101,22 +101,20 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int = 1) -> DataFrame:
     return rows.select("source", "shard", F.coalesce(F.sum("blocks").over(before), F.lit(0)).alias("first"), "blocks").where("blocks > 0")
 
 
-def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """What the mix takes of each distinct document of ``docs`` (``doc_id``, ``text``, ``source``).
+def _chunk() -> Column:
+    """Which of its source's ``chunks`` a document with this ``key`` belongs to."""
+    return F.floor((F.shiftrightunsigned("key", 33) * F.col("chunks")) / F.lit(1 << 31))
 
-    Returns key, doc_id, source, size, source_size, target, shards (one
-    output shard for each time the document is taken) and share. Null texts have no words
-    and are taken as often as their source is used up. Where a source's target
-    falls among repeated rows, only a ``share`` of them is taken the last time;
-    it is 1 for all others. Null sources are one source.
-    """
+
+def _take(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Each distinct document with how often it is taken, and each of these copies with its block and shard."""
     word = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     rows = docs.select(_key(docs).alias("key"), "doc_id", "source", word.alias("size")).groupBy("key", "doc_id", "source", "size").agg(F.count("*").alias("n"))
     rows = written(rows, "mix_sizes")
     targets = written(source_targets(rows.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))), "mix_targets")
     chunks = rows.groupBy("source").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks"))
     rows = _with(rows, chunks, ["source"])
-    rows = rows.withColumn("chunk", F.floor((F.shiftrightunsigned("key", 33) * F.col("chunks")) / F.lit(1 << 31)))
+    rows = rows.withColumn("chunk", _chunk())
 
     # Words before each document in its source's order: those of earlier chunks, and those within its own.
     words = F.col("size") * F.col("n")
@@ -126,7 +124,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_word
     rows = rows.withColumn("before", F.coalesce(F.sum(words).over(within), F.lit(0)))
     rows = _with(rows, offsets, ["source", "chunk"]).withColumn("before", F.col("before") + F.col("offset"))
 
-    rows = _with(rows, targets, ["source"]).drop("offset", "chunk", "chunks")
+    rows = _with(rows, targets, ["source"]).drop("offset")
     full = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     # A row is taken once more if the rest of the target reaches its middle.
     rest = F.col("target") - full * F.col("source_size") - F.col("before")
@@ -136,12 +134,25 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), block_word
     rows = written(rows, "mix_rows")
 
     block = F.floor((F.col("copy") * F.col("source_size") + F.col("before")) / block_words)
-    copies = rows.where("copies > 0").select("key", "doc_id", "source", "before", "source_size", F.explode(F.expr("sequence(0, copies - 1)")).alias("copy")).withColumn("block", block)
+    copies = rows.where("copies > 0").select("key", "doc_id", "source", "chunk", "before", "source_size", "copies", "share", F.explode(F.expr("sequence(0, copies - 1)")).alias("copy")).withColumn("block", block)
     quotas = copies.groupBy("source").agg((F.max("block") + 1).alias("blocks"))
     total = targets.agg(F.sum("source_size")).first()[0] or 0
-    dealt = deal_blocks(quotas, max(1, round(total / shard_words)))
+    dealt = written(deal_blocks(quotas, max(1, round(total / shard_words))), "mix_blocks")
     dealt = dealt.select("source", "shard", F.explode(F.expr("sequence(first, first + blocks - 1)")).alias("block"))
-    shards = _with(copies, dealt, ["source", "block"]).groupBy("key", "doc_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    return rows, _with(copies, dealt, ["source", "block"])
+
+
+def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), **sizes: int) -> DataFrame:
+    """What the mix takes of each distinct document of ``docs`` (``doc_id``, ``text``, ``source``).
+
+    Returns key, doc_id, source, size, source_size, target, shards (one
+    output shard for each time the document is taken) and share. Null texts have no words
+    and are taken as often as their source is used up. Where a source's target
+    falls among repeated rows, only a ``share`` of them is taken the last time;
+    it is 1 for all others. Null sources are one source.
+    """
+    rows, copies = _take(docs, weights, **sizes)
+    shards = copies.groupBy("key", "doc_id").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     rows = _with(rows, shards, ["key", "doc_id"], "left")
     return rows.select("key", "doc_id", "source", "size", "source_size", "target", F.coalesce("shards", F.array().cast("array<int>")).alias("shards"), "share")
 
@@ -152,13 +163,22 @@ def _chance() -> Column:
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), **sizes: int) -> DataFrame:
-    """``docs`` as the mix takes them: a partition holds whole shards, each in random order. All columns are kept."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    plan = plan_mix(docs, weights, **sizes).where("size(shards) > 0").select("key", "doc_id", F.col("shards").alias("_shards"), F.col("share").alias("_share"))
-    taken = _with(docs.select(F.struct(*columns).alias("_doc"), _key(docs).alias("key"), "doc_id", _chance().alias("_chance")), plan, ["key", "doc_id"])
-    shards = F.when(F.col("_chance") < F.col("_share"), F.col("_shards")).otherwise(F.expr("slice(_shards, 1, size(_shards) - 1)"))
-    taken = taken.select("_doc", "key", F.posexplode(shards).alias("copy", "shard"))
-    return taken.repartition("shard").sortWithinPartitions("shard", F.xxhash64("key", "copy")).select("_doc.*")
+    """``docs`` as the mix takes them: a partition holds whole shards, each in random order. All columns are kept.
+
+    A block is a run of documents that follow each other in their source's order.
+    All tasks get the first and last document of each block, about one row for
+    ``block_words`` words, so texts are shuffled once, to their shards.
+    """
+    rows, copies = _take(docs, weights, **sizes)
+    place = F.struct("key", "doc_id")
+    # Only the last document that a source gives can have a share below 1.
+    share = F.when(F.col("copy") == F.col("copies") - 1, F.col("share")).otherwise(1.0)
+    runs = copies.groupBy("source", "chunk", "copy", "block", "shard").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min(share).alias("share"))
+    chunks = rows.select("source", "chunks").distinct()
+    taken = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), _key(docs).alias("key"), "doc_id", "source", _chance().alias("chance"))
+    taken = _with(taken, F.broadcast(chunks), ["source"]).withColumn("chunk", _chunk())
+    taken = _with(taken, F.broadcast(runs), ["source", "chunk"]).where((place >= F.col("first")) & ((place < F.col("last")) | (place == F.col("last")) & (F.col("chance") < F.col("share"))))
+    return taken.select("_doc", "key", "copy", "shard").repartition("shard").sortWithinPartitions("shard", F.xxhash64("key", "copy")).select("_doc.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

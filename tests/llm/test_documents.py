@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +180,38 @@ def test_repeated_rows_are_taken_one_by_one(spark):
     assert abs(words["a"] - 20_000 * 5 / 7) <= 300 and abs(words["b"] - 20_000 * 2 / 7) <= 10
 
 
+def shuffles_of(df, column, capsys):
+    """How many shuffles in the plan of ``df`` carry ``column``."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", capsys.readouterr().out))
+
+
+@pytest.fixture()
+def no_small_tables(spark):
+    """Joins shuffle both sides, as they do with large tables, unless the code says otherwise."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_mix_shuffles_texts_once_and_follows_its_plan(spark, monkeypatch, capsys, no_small_tables):
+    monkeypatch.setattr(mixing, "_CHUNK", 90)  # several chunks for each source
+    values = [(None if i == 5 else i, " ".join(["w"] * (i % 40)), None if i % 7 == 0 else "s" + "aaab"[i % 4], "k") for i in range(1500)]
+    docs = spark.createDataFrame(values, "doc_id long, text string, source string, key string")
+    taken = mixing.mix(docs, block_words=200, shard_words=4000)
+    assert shuffles_of(taken, "_doc", capsys) == 1
+    shards = {r["doc_id"]: r["shards"] for r in mixing.plan_mix(docs, block_words=200, shard_words=4000).collect()}
+    assert Counter(r["doc_id"] for r in taken.collect()) == Counter(d for d, s in shards.items() for _ in s)
+
+
+def test_dropping_similar_documents_shuffles_no_texts(docs, capsys, no_small_tables):
+    some = docs.where("doc_id != 3")  # made up without rows that share an id
+    assert shuffles_of(ngram_join.keep_one_of_each_group(some), "text", capsys) == 0
+
+
 def test_every_block_is_dealt_once(spark):
     quotas = spark.createDataFrame([(None, 70), ("a", 500), ("b", 3)], "source string, blocks long")
     rows = mixing.deal_blocks(quotas, 7).collect()
