@@ -2,8 +2,7 @@
 
 Two words differ by one inserted, deleted or replaced letter exactly if their
 common prefix and common suffix together reach the longer one's length minus one.
-That is tested for whole blocks of words at a time, as matrices of code points
-padded at the end (for prefixes) and at the start (for suffixes).
+That is tested for many pairs at a time, as arrays of code points.
 
 Only words that can be such neighbours share a block. The one difference lies in
 the first, middle or last third of the longer word, and all letters outside that
@@ -27,7 +26,7 @@ WORD = r"[A-Za-z\x{C0}-\x{FF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LENGTH, LEAST_COUNT = 5, 3
 BLOCK_WORDS = 4096  # larger groups are split into pairs of blocks
-_TILE = 128
+_PAIRS = 1 << 15  # compared at a time
 _THIRDS = 3
 
 
@@ -37,23 +36,15 @@ def count_words(docs: DataFrame, length: int = LEAST_LENGTH, count: int = LEAST_
     return docs.select(found.alias("word")).where(F.char_length("word") >= length).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= count)
 
 
-def _padded(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of some words by column, from their first letter on and from their last one back; 0 beyond."""
-    at = np.arange(width)[:, None]
-    inside = at < sizes
-    first = np.where(inside, codes[np.where(inside, starts + at, 0)], 0)
-    last = np.where(inside, codes[np.where(inside, starts + sizes - 1 - at, 0)], 0)
-    return first, last
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading letters each word of ``a`` shares with each of ``b``, which differ."""
-    same, n = np.ones((a.shape[1], b.shape[1]), bool), np.zeros((a.shape[1], b.shape[1]), np.int32)
-    for x, y in zip(a, b):
-        same &= x[:, None] == y
-        if not same.any():
+def _common(codes: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
+    """How many letters, up to ``most``, are the same from places ``a`` and ``b`` on; backwards if ``step`` is -1."""
+    n, same = np.zeros(len(a), np.int64), np.arange(len(a))
+    for k in range(int(most.max(initial=0))):
+        same = same[most[same] > k]
+        same = same[codes[a[same] + k * step] == codes[b[same] + k * step]]
+        if not len(same):
             break
-        n += same
+        n[same] += 1
     return n
 
 
@@ -70,25 +61,25 @@ def near_pairs(words: pa.Array, group: np.ndarray, longest: np.ndarray, third: n
     codes = codes.astype(np.uint8) if len(codes) and codes.max() < 256 else codes
     starts = np.cumsum(sizes) - sizes
     low, high = longest * third // _THIRDS, longest * (third + 1) // _THIRDS
-    ends = np.searchsorted(group, group, "right")
+    # Where that third has two letters or more, one difference leaves its first or its last letter the same.
+    first = np.where(high - low < 2, 0, codes[starts + np.minimum(low, sizes - 1)])
+    last = codes[starts + np.maximum(sizes - 1 - (longest - high), 0)]
+
+    partners = np.searchsorted(group, group, "right") - np.arange(len(group)) - 1  # later rows of the same group
+    before = np.cumsum(partners) - partners
     found, a = [], 0
     while a < len(sizes):
-        rows = max(2, min(_TILE, (_TILE << 8) // int(longest[a])))
-        to = min(a + rows, len(sizes))
-        for b in range(a, int(ends[to - 1]), rows):
-            end = min(b + rows, int(ends[to - 1]))
-            width = int(max(sizes[a:to].max(), sizes[b:end].max()))
-            first, last = _padded(codes, starts[a:to], sizes[a:to], width)
-            others, back = _padded(codes, starts[b:end], sizes[b:end], width)
-            before = _common(first, others)
-            x, y = np.nonzero((group[a:to, None] == group[b:end]) & (before >= low[a:to, None]) & (before < high[a:to, None]) & (np.arange(a, to)[:, None] < np.arange(b, end)))
-            if len(x):
-                after = _common(last, back)[x, y]
-                before, x, y = before[x, y], x + a, y + b
-                most = np.maximum(sizes[x], sizes[y])
-                across = (side[x] != side[y]) | (side[x] == 0)
-                kept = (most == longest[x]) & (before + after >= most - 1) & across
-                found.append((x[kept], y[kept]))
+        to = max(a + 1, int(np.searchsorted(before, before[a] + _PAIRS)) - 1)
+        x = np.repeat(np.arange(a, to), partners[a:to])
+        y = np.arange(len(x)) + np.repeat(np.arange(a, to) + 1 - before[a:to] + before[a], partners[a:to])
+        likely = np.flatnonzero((first[x] == first[y]) | (last[x] == last[y]))
+        x, y = x[likely], y[likely]
+        prefix = _common(codes, starts[x], starts[y], np.minimum(sizes[x], sizes[y]), 1)
+        inside = (prefix >= low[x]) & (prefix < high[x]) & (np.maximum(sizes[x], sizes[y]) == longest[x]) & ((side[x] != side[y]) | (side[x] == 0))
+        x, y, prefix = x[inside], y[inside], prefix[inside]
+        suffix = _common(codes, starts[x] + sizes[x] - 1, starts[y] + sizes[y] - 1, np.minimum(sizes[x], sizes[y]), -1)
+        near = prefix + suffix >= longest[x] - 1
+        found.append((x[near], y[near]))
         a = to
     return tuple(np.concatenate(v) for v in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 

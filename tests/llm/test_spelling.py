@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from forumpulse.llm import spelling
@@ -46,3 +48,19 @@ def test_variants_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
 
 def test_empty_table(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_only_words_of_one_group_are_compared(monkeypatch):
+    compared, common = [], spelling._common
+
+    def counted(*args):
+        found = common(*args)
+        compared.append(found.size)
+        return found
+
+    monkeypatch.setattr(spelling, "_common", counted)
+    words = pa.array([w for i in range(300) for w in (f"{i:03}abc", f"{i:03}abd")])
+    group, longest, third = np.arange(600) // 2, np.full(600, 6), np.full(600, 2)
+    a, b = spelling.near_pairs(words, group, longest, third, np.zeros(600, int))
+    assert a.tolist() == list(range(0, 600, 2)) and (b == a + 1).all()
+    assert sum(compared) <= 2 * 300  # each pair once from the front and once from the back
