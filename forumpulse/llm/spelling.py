@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.llm.components import written
 
-WORD = r"[A-Za-z\x{C0}-\x{FF}]+"
+LETTER = r"[a-zA-Z\x{C0}-\x{FF}]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LENGTH, LEAST_COUNT = 5, 3
 BLOCK_WORDS = 4096  # larger groups are split into pairs of blocks
@@ -32,8 +32,11 @@ _THIRDS = 3
 
 def count_words(docs: DataFrame, length: int = LEAST_LENGTH, count: int = LEAST_COUNT) -> DataFrame:
     """(word, n) for the words of all texts with ``length`` letters that occur ``count`` times, or more; only A-Z are lower-cased."""
-    found = F.explode(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0)))
-    return docs.select(found.alias("word")).where(F.char_length("word") >= length).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= count)
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"{LETTER}{{{max(length, 1)},}}"), F.lit(0))).alias("word"))
+    # ``lower`` is much faster than ``translate``, but changes accented letters too.
+    ascii_only = F.octet_length("word") == F.char_length("word")
+    word = F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", UPPER, LOWER))
+    return found.select(word.alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= count)
 
 
 def _common(codes: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:

@@ -64,3 +64,10 @@ def test_only_words_of_one_group_are_compared(monkeypatch):
     a, b = spelling.near_pairs(words, group, longest, third, np.zeros(600, int))
     assert a.tolist() == list(range(0, 600, 2)) and (b == a + 1).all()
     assert sum(compared) <= 2 * 300  # each pair once from the front and once from the back
+
+
+def test_letters_are_lowered_in_words_and_not_in_whole_texts(spark):
+    docs = spark.createDataFrame([("ÀBCDE Abcde aBCDE 1ABCDE2abcd ×Bcde",), (None,), ("",)], "text string")
+    counts = spelling.count_words(docs, count=1)
+    assert dict(counts.collect()) == {"Àbcde": 1, "abcde": 3, "×bcde": 1}
+    assert "translate(text" not in counts._jdf.queryExecution().optimizedPlan().toString()
