op4_nearest_vectors: exact distances only for vectors that can be nearest

Symptom: Over 51,282 vectors (0.02 GB) the query took 1606 CPU seconds a GB, 975 of them in Python.
Evidence: Half of all vectors share a leaf with a query, and each such pair was copied out to compute its distance (16 s of task time); filing vectors and searching the trees spent most of their time on copies and single array items.
Fix: One matrix product estimates all distances of a slice, and only pairs that can be among the k nearest get the exact distance. Vectors are filed tree by tree, and the search reads tree nodes from lists.
Effect: at 0.6 GB of input CPU 334 -> 272 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3754 -> 1078 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 260 -> 269 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -42,27 +42,32 @@ class Forest:
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector in each tree."""
-        at = np.tile(np.array(self.roots), (len(vectors), 1))
-        while (inner := self.child[at, 0] >= 0).any():
-            row, tree = np.nonzero(inner)
-            node = at[row, tree]
-            side = np.einsum("ij,ij->i", vectors[row], self.normal[node]) > self.offset[node]
-            at[row, tree] = self.child[node, side.astype(int)]
-        return at
-
-    def search(self, vector: np.ndarray, wanted: int) -> list[int]:
-        """Leaves near ``vector``, nearest first, until they hold ``wanted`` vectors of the sample."""
-        queue, found, n = [(0.0, root) for root in self.roots], [], 0
-        while queue and n < wanted:
-            far, node = heapq.heappop(queue)
-            while self.child[node, 0] >= 0:
-                margin = float(vector @ self.normal[node] - self.offset[node])
-                near = int(margin > 0)
-                heapq.heappush(queue, (max(far, abs(margin)), int(self.child[node, 1 - near])))
-                node = int(self.child[node, near])
-            found.append(node)
-            n += int(self.size[node])
-        return found
+        at = np.tile(np.array(self.roots)[:, None], len(vectors))
+        for own in at:  # tree by tree, so that the vectors stay in the processor's cache
+            row = np.arange(len(vectors))
+            while len(row := row[self.child[own[row], 0] >= 0]):
+                node = own[row]
+                some = vectors if len(row) == len(vectors) else vectors[row]
+                side = np.einsum("ij,ij->i", some, self.normal[node]) > self.offset[node]
+                own[row] = self.child[node, side.astype(int)]
+        return at.T
+
+    def search(self, vectors: np.ndarray, wanted: int) -> Iterator[list[int]]:
+        """For each vector, the leaves near it, nearest first, until they hold ``wanted`` vectors of the sample."""
+        # Python reads single items from lists much faster than from arrays.
+        normal, offset, child, size = list(self.normal), self.offset.tolist(), self.child.tolist(), self.size.tolist()
+        for vector in vectors:
+            queue, found, n = [(0.0, root) for root in self.roots], [], 0
+            while queue and n < wanted:
+                far, node = heapq.heappop(queue)
+                while child[node][0] >= 0:
+                    margin = float(vector.dot(normal[node])) - offset[node]
+                    near = margin > 0
+                    heapq.heappush(queue, (max(far, abs(margin)), child[node][not near]))
+                    node = child[node][near]
+                found.append(node)
+                n += size[node]
+            yield found
 
 
 def grow(sample: np.ndarray, trees: int = TREES, leaf: int = LEAF, seed: int = 1) -> Forest:
@@ -96,13 +101,28 @@ def grow(sample: np.ndarray, trees: int = TREES, leaf: int = LEAF, seed: int = 1
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
-    return np.stack([np.asarray(v, np.float64) for v in column.to_numpy(zero_copy_only=False)]) if len(column) else np.zeros((0, 0))
+    return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 0))
+
+
+def _candidates(vectors: np.ndarray, asked: np.ndarray, reached: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(vector, query) of the ``reached`` pairs that can be among the query's ``k`` nearest of ``vectors``.
+
+    One matrix product gives all squared distances, but rounded; pairs stay
+    unless they are further than the k-th by more than rounding explains.
+    """
+    if len(vectors) <= k:
+        return np.nonzero(reached)
+    own, other = (vectors**2).sum(1), (asked**2).sum(1)
+    far = own[:, None] + other - 2 * (vectors @ asked.T)
+    slack = 1e-9 * (own.max() + other) + np.finfo(float).tiny
+    limit = np.partition(np.where(reached, far, np.inf).T, k - 1)[:, k - 1] + slack
+    return np.nonzero(reached & ~(far > limit))  # keeps pairs whose squares overflow
 
 
 def _search(forest, wanted: int) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [forest.value.search(v, wanted) for v in _vectors(batch.column(1))]
+            leaves = list(forest.value.search(_vectors(batch.column(1)), wanted))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], names=["id", "embedding", "leaves"])
 
     return search
@@ -121,7 +141,7 @@ def _rank(forest, queries, k: int) -> Callable:
             names, vectors, keys = batch.column(0).to_numpy(), _vectors(batch.column(1)), batch.column(2).to_numpy()
             for at in range(0, len(vectors), _SLICE):
                 some = vectors[at : at + _SLICE]
-                row, query = np.nonzero(np.logical_or.reduce([reached[x] for x in forest.value.leaves(some).T]))
+                row, query = _candidates(some, asked, np.logical_or.reduce([reached[x] for x in forest.value.leaves(some).T]), k)
                 far = np.concatenate([np.sqrt(((some[row[i : i + 65536]] - asked[query[i : i + 65536]]) ** 2).sum(1)) for i in range(0, len(row), 65536)] or [np.zeros(0)])
                 best = [np.concatenate(pair) for pair in zip(best, (query, names[at + row], far, keys[at + row]))]
                 order = np.lexsort((best[1], best[2], best[0]))
